@@ -55,3 +55,44 @@ def lines_with_host(parsed: DataFrame) -> DataFrame:
 
 def lines_with_status(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("n_fields") >= fields.MIN_FIELDS_WITH_STATUS)
+
+
+# DuckDB SQL over a view ``access_lines`` stating what log_parse returns.
+LOG_PARSE_SQL = """
+WITH lines AS (
+  SELECT DISTINCT file, "offset", line FROM access_lines
+), cleaned AS (
+  SELECT file, "offset",
+         CASE WHEN "offset" = 0 AND starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS line
+  FROM lines
+), split AS (
+  SELECT file, "offset", line, regexp_replace(line, '\\t+$', '') AS txt FROM cleaned
+), counted AS (
+  SELECT *, CASE WHEN line = '' THEN 1 WHEN txt = '' THEN 0
+                 ELSE length(txt) - length(replace(txt, chr(9), '')) + 1 END AS n_fields
+  FROM split
+)
+SELECT file, "offset",
+       CASE WHEN n_fields >= 1 THEN string_split(txt, chr(9))[1] END AS host,
+       CASE WHEN n_fields >= 6 THEN string_split(txt, chr(9))[6] END AS status,
+       CAST(n_fields AS INTEGER) AS n_fields
+FROM counted
+"""
+
+# DuckDB SQL over a view ``access_lines`` stating what malformed_lines returns.
+MALFORMED_LINES_SQL = """
+WITH lines AS (
+  SELECT DISTINCT file, "offset", line FROM access_lines
+), split AS (
+  SELECT file, "offset", line,
+         CASE WHEN "offset" = 0 AND starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS clean
+  FROM lines
+), counted AS (
+  SELECT file, "offset", line,
+         CASE WHEN clean = '' THEN 1 WHEN regexp_replace(clean, '\\t+$', '') = '' THEN 0
+              ELSE length(regexp_replace(clean, '\\t+$', ''))
+                   - length(replace(regexp_replace(clean, '\\t+$', ''), chr(9), '')) + 1 END AS n_fields
+  FROM split
+)
+SELECT file, "offset", line, CAST(n_fields AS INTEGER) AS n_fields FROM counted WHERE n_fields < 6
+"""

@@ -56,3 +56,43 @@ def delivery_lag(log_files: DataFrame) -> DataFrame:
     lag_seconds = (lag_micros - F.pmod(lag_micros, F.lit(MICROS_PER_SECOND))) / MICROS_PER_SECOND
     return per_file.select("file", "log_hour", F.col("deliveries").cast("bigint"), "first_arrival",
                            "last_arrival", lag_seconds.cast("bigint").alias("lag_seconds"))
+
+
+# DuckDB SQL over views ``access_lines`` and ``log_files`` stating what
+# file_line_count returns.
+FILE_LINE_COUNT_SQL = """
+WITH per_line AS (
+  SELECT file, "offset", count(*) AS copies, any_value(line) AS line FROM access_lines GROUP BY 1, 2
+), counted AS (
+  SELECT file, "offset", copies,
+         CASE WHEN "offset" = 0 AND starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS clean
+  FROM per_line
+), fields AS (
+  SELECT file, copies,
+         CASE WHEN clean = '' THEN 1 WHEN regexp_replace(clean, '\\t+$', '') = '' THEN 0
+              ELSE length(regexp_replace(clean, '\\t+$', ''))
+                   - length(replace(regexp_replace(clean, '\\t+$', ''), chr(9), '')) + 1 END AS n_fields
+  FROM counted
+), per_file AS (
+  SELECT file, sum(copies) AS rows, count(*) AS lines,
+         sum(CASE WHEN n_fields < 6 THEN 1 ELSE 0 END) AS no_status_lines
+  FROM fields GROUP BY 1
+), deliveries AS (
+  SELECT file, max(server) AS server, count(*) AS deliveries FROM log_files GROUP BY 1
+)
+SELECT coalesce(p.file, d.file) AS file, d.server,
+       CAST(coalesce(d.deliveries, 0) AS BIGINT) AS deliveries,
+       CAST(coalesce(p.rows, 0) AS BIGINT) AS rows,
+       CAST(coalesce(p.lines, 0) AS BIGINT) AS lines,
+       CAST(coalesce(p.no_status_lines, 0) AS BIGINT) AS no_status_lines
+FROM per_file p FULL OUTER JOIN deliveries d ON p.file = d.file
+"""
+
+# DuckDB SQL over a view ``log_files`` stating what delivery_lag returns.
+DELIVERY_LAG_SQL = """
+SELECT file, min(log_hour) AS log_hour, CAST(count(*) AS BIGINT) AS deliveries,
+       min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival,
+       CAST(floor((epoch_us(min(arrived_at)) - epoch_us(min(log_hour)) - 3600000000) / 1000000.0) AS BIGINT)
+         AS lag_seconds
+FROM log_files GROUP BY file
+"""

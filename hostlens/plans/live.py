@@ -1,0 +1,68 @@
+"""Resolving client host names through live DNS at job time.
+
+This is how the original jobs resolved hosts: one resolver call per name.
+Answers change over time and need the network, so the reports use a DNS
+snapshot instead; this job exists to capture or compare live answers.
+
+Each distinct host name is resolved once, never once per line.  Executors
+resolve their share of names in Arrow batches (``mapInPandas``), a few
+lookups in parallel per task; the first answer of the system resolver is
+used.  Address literals and the empty host need no lookup.
+"""
+
+from __future__ import annotations
+
+import socket
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hostlens.functions import ip
+from hostlens.functions.names import fold_name
+from hostlens.operators import hosts, parse
+from hostlens.sources.tables import Tables
+
+PARALLEL_LOOKUPS = 16
+
+
+def _resolve_batches_fn(parallel: int):
+    """A self-contained batch resolver for the executors (pickled by value)."""
+    def first_address(name: str) -> str | None:
+        try:
+            answers = socket.getaddrinfo(name, None, proto=socket.IPPROTO_TCP)
+        except (OSError, UnicodeError):
+            return None
+        return answers[0][4][0] if answers else None
+
+    def resolve_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            for batch in batches:
+                answers = list(pool.map(first_address, batch["name"].tolist()))
+                yield pd.DataFrame({"name": batch["name"], "answer": answers})
+
+    return resolve_batches
+
+
+def live_host_resolve(access_lines: DataFrame) -> DataFrame:
+    """``host, address, family`` for every distinct host, names resolved live."""
+    distinct_hosts = parse.lines_with_host(parse.log_parse(access_lines)).select("host").distinct()
+    keyed = hosts.with_host_key(distinct_hosts)
+    names = (keyed.filter(F.col("lit_family").isNull() & (F.col("host") != ""))
+             .select(fold_name(F.col("host")).alias("name")).distinct())
+    answers = names.mapInPandas(_resolve_batches_fn(PARALLEL_LOOKUPS), "name string, answer string")
+    answers = ip.with_ip(answers, "answer", "a_family", "a_hex")
+    joined = keyed.withColumn("name", F.when(F.col("lit_family").isNull() & (F.col("host") != ""),
+                                             fold_name(F.col("host"))))
+    joined = joined.join(answers.select("name", "a_family", "a_hex"), "name", "left")
+    joined = joined.withColumns({
+        "family": F.coalesce(F.col("lit_family"), F.when(F.col("host") == "", F.lit(4)), F.col("a_family")),
+        "hex": F.coalesce(F.col("lit_hex"), F.when(F.col("host") == "", F.lit(ip.LOOPBACK_HEX)), F.col("a_hex")),
+    })
+    return ip.with_ip_text(joined, "family", "hex", "address").select("host", "address", F.col("family").cast("int"))
+
+
+def live_host_resolve_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return live_host_resolve(Tables(spark, tables_dir).access_lines)

@@ -279,3 +279,22 @@ def lookup_rejects(access_lines: DataFrame, dns_records: DataFrame, geo_networks
     classified = request_classify(access_lines, dns_records, geo_networks)
     return (classified.filter(F.col("outcome").isin(UNKNOWN_HOST, UNKNOWN_IP, NO_COUNTRY))
             .select("file", "offset", "host", "outcome"))
+
+
+# DuckDB SQL over a view ``access_lines`` stating what status_count returns.
+STATUS_COUNT_SQL = """
+WITH lines AS (
+  SELECT DISTINCT file, "offset", line FROM access_lines
+), cleaned AS (
+  SELECT CASE WHEN "offset" = 0 AND starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS line
+  FROM lines
+), split AS (
+  SELECT line, regexp_replace(line, '\\t+$', '') AS txt FROM cleaned
+), counted AS (
+  SELECT txt, CASE WHEN line = '' THEN 1 WHEN txt = '' THEN 0
+                   ELSE length(txt) - length(replace(txt, chr(9), '')) + 1 END AS n_fields
+  FROM split
+)
+SELECT string_split(txt, chr(9))[6] AS key, CAST(count(*) AS BIGINT) AS cnt
+FROM counted WHERE n_fields >= 6 GROUP BY 1
+"""
