@@ -2,10 +2,13 @@
 
 The DNS resolution table, the validated geo blocks and the per-host
 dimension are each built by a multi-stage plan and then read several times
-by one job.  Writing them once to the session's checkpoint folder (the shared
-folder the cluster names in ``spark.checkpoint.dir``) keeps every later plan
-small, computes each table once, and lets a lost executor's work be read back
-instead of recomputed from the logs.
+by one job.  Writing them once as Parquet below the session's checkpoint
+folder (the shared folder the cluster names in ``spark.checkpoint.dir``) keeps
+every later plan small, computes each table once, and lets a lost executor's
+work be read back instead of recomputed from the logs.  Parquet rather than
+an RDD checkpoint: it is written in one pass (an eager RDD checkpoint computes
+its input twice), is compressed, and carries file sizes the adaptive planner
+uses to choose broadcast joins.
 
 When no checkpoint folder is configured the DataFrame is returned as it is:
 the results are the same, only planned as one larger query.
@@ -13,6 +16,8 @@ the results are the same, only planned as one larger query.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -23,10 +28,10 @@ def checkpoint_dir_of(df: DataFrame) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` reliably if the session has a checkpoint folder."""
-    if not checkpoint_dir_of(df):
+    """Write ``df`` to a new folder below the checkpoint folder and read it back."""
+    root = checkpoint_dir_of(df)
+    if not root:
         return df
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        df.sparkSession.sparkContext.setCheckpointDir(checkpoint_dir_of(df))
-    return df.checkpoint(eager=True)
-
+    path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,36 +48,20 @@ def apply_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job state.
+    """The shared folder for job state: ``spark.checkpoint.dir``.
 
-    Read from ``spark.checkpoint.dir``; a job that needs scratch space takes a
-    fresh sub-folder of it, so that state survives the loss of an executor and
-    is visible to every node.
+    Jobs that keep state (stream progress, merged tables, report folders)
+    take a fresh sub-folder of it, so the state survives the loss of an
+    executor and is visible to every node.  A session without a checkpoint
+    folder falls back to its warehouse folder, the other storage location a
+    cluster configures for every session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that keep state need a "
-            "shared folder for it")
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/hostlens-state"
     return root.rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession, local_default: str) -> str:
-    """Use the configured checkpoint folder, or ``local_default`` if none is set.
-
-    Only meant for tests and local runs: a cluster names its own shared folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        os.makedirs(local_default, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", local_default)
-        spark.sparkContext.setCheckpointDir(local_default)
-        root = local_default
-    return root
