@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hostlens.functions import ip
 from hostlens.functions.names import fold_name
-from hostlens.operators.materialize import checkpoint_dir_of, materialize
+from hostlens.operators.materialize import materialize
 
 ADDRESS_TYPES = ("A", "AAAA")
 CNAME_TYPE = "CNAME"
@@ -83,45 +83,33 @@ def primary_addresses(dns_records: DataFrame) -> DataFrame:
 
     hop_nodes = nodes.select(F.col("name").alias("__at"), F.col("family").alias("n_family"),
                              F.col("hex").alias("n_hex"), F.col("next").alias("n_next"))
-    # One row per travelling start name: the name reached, CNAMEs followed,
-    # names seen, and the outcome once known.  Every hop is one join; rows
-    # already finished join on their own start name (never NULL, so no
-    # partition collects them) and keep their outcome.
-    state = (nodes.filter(travels)
-             .select(F.col("name").alias("start"), F.col("next").alias("cur"), F.lit(1).alias("hops"),
-                     F.array("name").alias("seen"), F.lit(None).cast("string").alias("outcome"),
-                     F.lit(None).cast("int").alias("family"), F.lit(None).cast("string").alias("hex")))
-    # With a checkpoint folder, each hop's state is written out and the walk
-    # stops as soon as no name is still travelling (chains are usually short).
-    stop_early = checkpoint_dir_of(state) is not None
+    # Only names still travelling are carried from hop to hop; a name whose
+    # chain has ended is set aside with its outcome.
+    open_ = nodes.filter(travels).select(
+        F.col("name").alias("start"), F.col("next").alias("cur"), F.lit(1).alias("hops"),
+        F.array("name").alias("seen"))
+    ended = []
     for _ in range(MAX_CNAME_HOPS):
-        if stop_early and state.filter(F.col("outcome").isNull()).isEmpty():
+        if open_.isEmpty():
             break
-        open_ = F.col("outcome").isNull()
-        step = state.join(hop_nodes, F.when(open_, F.col("cur")).otherwise(F.col("start")) == F.col("__at"), "left")
-        looped = F.array_contains(F.col("seen"), F.col("cur"))
-        new_outcome = (F.when(looped, F.lit(LOOP))
-                       .when(F.col("n_family").isNotNull(), F.lit("resolved"))
-                       .when(F.col("n_next").isNull(), F.lit(DEAD_END))
-                       .when(F.col("hops") >= MAX_CNAME_HOPS, F.lit(TOO_LONG)))
-        resolved_now = open_ & (new_outcome == "resolved")
-        advance = open_ & new_outcome.isNull()
-        state = step.select(
-            "start",
-            F.when(advance, F.col("n_next")).otherwise(F.col("cur")).alias("cur"),
-            F.when(advance, F.col("hops") + 1).otherwise(F.col("hops")).alias("hops"),
-            F.when(advance, F.concat(F.col("seen"), F.array("cur"))).otherwise(F.col("seen")).alias("seen"),
-            F.when(open_, new_outcome).otherwise(F.col("outcome")).alias("outcome"),
-            F.when(resolved_now, F.col("n_family")).otherwise(F.col("family")).alias("family"),
-            F.when(resolved_now, F.col("n_hex")).otherwise(F.col("hex")).alias("hex"))
-        state = materialize(state)
-    # A row still open after the last hop has followed eight CNAMEs.
-    chained = state.select(
-        F.col("start").alias("name"), "family", "hex",
-        F.when(F.col("outcome") == "resolved", F.col("hops")).alias("hops"),
-        F.when(F.col("outcome") != "resolved", F.col("outcome")).alias("reason"),
-        F.lit(True).alias("has_cname"))
-    out = direct.unionByName(chained)
+        outcome = (F.when(F.array_contains(F.col("seen"), F.col("cur")), F.lit(LOOP))
+                   .when(F.col("n_family").isNotNull(), F.lit("resolved"))
+                   .when(F.col("n_next").isNull(), F.lit(DEAD_END))
+                   .when(F.col("hops") >= MAX_CNAME_HOPS, F.lit(TOO_LONG)))
+        step = materialize(open_.join(hop_nodes, F.col("cur") == F.col("__at"), "left")
+                           .withColumn("outcome", outcome))
+        resolved = F.col("outcome") == "resolved"
+        ended.append(step.filter(F.col("outcome").isNotNull()).select(
+            F.col("start").alias("name"),
+            F.when(resolved, F.col("n_family")).alias("family"), F.when(resolved, F.col("n_hex")).alias("hex"),
+            F.when(resolved, F.col("hops")).alias("hops"), F.when(~resolved, F.col("outcome")).alias("reason"),
+            F.lit(True).alias("has_cname")))
+        open_ = step.filter(F.col("outcome").isNull()).select(
+            "start", F.col("n_next").alias("cur"), (F.col("hops") + 1).alias("hops"),
+            F.concat("seen", F.array("cur")).alias("seen"))
+    out = direct
+    for chained in ended:
+        out = out.unionByName(chained)
     return materialize(out.withColumns({"hops": F.col("hops").cast("int"), "family": F.col("family").cast("int")}))
 
 

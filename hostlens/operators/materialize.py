@@ -1,37 +1,37 @@
 """Cutting the lineage of reused intermediate tables.
 
-The DNS resolution table, the validated geo blocks and the per-host
-dimension are each built by a multi-stage plan and then read several times
-by one job.  Writing them once as Parquet below the session's checkpoint
-folder (the shared folder the cluster names in ``spark.checkpoint.dir``) keeps
-every later plan small, computes each table once, and lets a lost executor's
-work be read back instead of recomputed from the logs.  Parquet rather than
-an RDD checkpoint: it is written in one pass (an eager RDD checkpoint computes
-its input twice), is compressed, and carries file sizes the adaptive planner
-uses to choose broadcast joins.
-
-When no checkpoint folder is configured the DataFrame is returned as it is:
-the results are the same, only planned as one larger query.
+A table that is built by several stages and read more than once is written as
+Parquet below the session's shared checkpoint folder and read back.  Later
+plans stay small, the table is computed once, and the loss of an executor
+costs a re-read, not a recomputation from the source.  Parquet rather than an
+RDD checkpoint: it is written in one pass, is compressed, and carries file
+sizes the adaptive planner uses to choose joins.
+
+A DataFrame built on such a table reads it when an action runs, so the files
+must outlive the plan.  ``release`` deletes those of a session once its
+results are written; the commands call it at their end.
 """
 
 from __future__ import annotations
 
-import uuid
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame
+from hostlens.session import scratch_dir
+from hostlens.sources import fs
 
-
-def checkpoint_dir_of(df: DataFrame) -> str | None:
-    spark = df.sparkSession
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    return configured or spark.sparkContext.getCheckpointDir()
+_written: dict[str, list[str]] = {}
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to a new folder below the checkpoint folder and read it back."""
-    root = checkpoint_dir_of(df)
-    if not root:
-        return df
-    path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = scratch_dir(spark, "table")
+    _written.setdefault(spark.sparkContext.applicationId, []).append(path)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def release(spark: SparkSession) -> None:
+    """Delete every table ``materialize`` wrote in this session; results built on them become unreadable."""
+    for path in _written.pop(spark.sparkContext.applicationId, []):
+        fs.delete_tree(spark, path)

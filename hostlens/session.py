@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,25 +42,24 @@ def build_session(app_name: str = "hostlens", master: str | None = None,
 def apply_conf(spark: SparkSession) -> None:
     """Set the runtime SQL settings the jobs need on an existing session."""
     for key, value in DEFAULT_CONF.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            # Static settings cannot change on a running session.
-            pass
+        spark.conf.set(key, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for job state: ``spark.checkpoint.dir``.
+    """The shared folder for job state and intermediate tables.
 
-    Jobs that keep state (stream progress, merged tables, report folders)
-    take a fresh sub-folder of it, so the state survives the loss of an
-    executor and is visible to every node.  A session without a checkpoint
-    folder falls back to its warehouse folder, the other storage location a
-    cluster configures for every session.
+    It is the folder the cluster names in ``spark.checkpoint.dir``, so every
+    node sees it and its files outlive an executor.  A local session without
+    one gets a new temporary folder; a cluster session without one is refused,
+    because executors would write to disks that the others cannot read.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir") + "/hostlens-state"
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all nodes share")
+        root = tempfile.mkdtemp(prefix="hostlens-")
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

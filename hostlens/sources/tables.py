@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostlens.session import apply_conf
+
 ACCESS_LINES = "access_lines"
 LOG_FILES = "log_files"
 DNS_RECORDS = "dns_records"
@@ -25,23 +27,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A large log table arrives as many files and row groups and scans in
-    parallel as it is; this only adds a round-robin shuffle when the input
-    is too coarse to keep every core busy (one big row group, say).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_access_lines(spark: SparkSession, path: str) -> DataFrame:
-    lines = spark.read.parquet(path).select(
+    return spark.read.parquet(path).select(
         F.col("file").cast("string"), F.col("offset").cast("bigint"), F.col("line").cast("string"))
-    return spread(lines)
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
@@ -62,9 +50,10 @@ def read_geo_networks(spark: SparkSession, path: str) -> DataFrame:
 
 
 class Tables:
-    """The input tables of one folder, read lazily by name."""
+    """The input tables of one folder, read lazily by name, in a session with the library's settings."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
+        apply_conf(spark)
         self.spark = spark
         self.tables_dir = tables_dir
 
