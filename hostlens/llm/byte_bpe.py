@@ -8,10 +8,12 @@ with the negative rank as score, and the normaliser is the identity.
 Sentencepiece then merges the pair with the highest score first, leftmost
 among equals, which is the lowest-rank merge order of the vocabulary.
 
-The split pattern cuts a text into pre-tokens and no merge crosses a cut.  The
-pre-tokens of a text go to sentencepiece in one string, joined by a character
-that no piece holds; its unknown-piece ids are then dropped.  Decoding looks
-every id up in the inverse of the vocabulary and joins the bytes.
+The split pattern cuts a text into pre-tokens and no merge crosses a cut.  Nor
+does any pre-token reach from a character into a space after it, so texts are
+first cut there, and a worker remembers the ids of up to ``KNOWN`` such chunks.
+The pre-tokens of the new chunks of ``TOGETHER`` texts go to sentencepiece in one
+string, joined by a character that no piece holds.  Decoding looks every id up in
+the inverse of the vocabulary and joins the bytes.
 
 NULL and empty texts have no ids; no ids decode to no bytes.
 """
@@ -20,7 +22,10 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 import struct
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +37,13 @@ from pyspark.sql import functions as F
 #: The split pattern of the vocabulary's pre-tokens.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Chunks whose ids a worker remembers, and texts encoded together.
+KNOWN = 200_000
+TOGETHER = 100
+
 #: Every byte as a character that is neither white space nor a mark of sentencepiece.
 _BYTES = np.arange(256, dtype="<u2") + 0x100
+_SPACE_AFTER_SPACE = re.compile(r" (?<!\S )").search
 #: Stands between pre-tokens: a byte that UTF-8 never uses, and the character it becomes, which no piece holds.
 _CUT, _CUT_BYTE, _CUT_PIECE = "\udcff", chr(0x1FF), "|"
 
@@ -81,16 +91,49 @@ class ByteBpe:
         self._model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(self.tokens))
         self.split = regex.compile(SPLIT)
         self.pre_tokens = self.split.findall
+        self._known: dict[str, bytes] = {"": b""}
 
     def _merged(self, pre_tokens: list[str]) -> np.ndarray:
         """Ids of the pre-tokens, with an id beyond the vocabulary at every cut between two."""
         cut = _CUT.join(pre_tokens).encode("utf-8", "surrogateescape")
         return np.array(self._model.encode(_mapped(cut).replace(_CUT_BYTE, _CUT_PIECE)), np.int32)
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """The token ids of a text, as 32-bit integers."""
-        ids = self._merged(self.pre_tokens(text or ""))
-        return ids[ids < len(self.tokens)]
+    def _chunks(self, text: str) -> list[str]:
+        """Parts that are encoded alone, cut where a space follows another character."""
+        if _SPACE_AFTER_SPACE(text):
+            return self.pre_tokens(text)
+        first, *rest = text.split(" ")
+        return [first, *map(" ".__add__, rest)]
+
+    def _learn(self, chunks: list[str]) -> None:
+        parts = [self.pre_tokens(chunk) for chunk in chunks]
+        merged = self._merged(list(chain.from_iterable(parts)))
+        is_id = merged < len(self.tokens)
+        # Where each pre-token ends among the ids alone, and so each chunk, in bytes.
+        ends = np.cumsum(is_id)[np.append(~is_id, True).nonzero()[0] - 1]
+        ends = (ends[np.cumsum([len(own) for own in parts]) - 1] * 4).tolist()
+        ids = merged[is_id].tobytes()
+        self._known.update(zip(chunks, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+
+    def _encoded(self, texts: list[str | None]) -> Iterator[tuple[list[str], list[bytes]]]:
+        """The chunks of each text and their ids, four bytes each."""
+        for at in range(0, len(texts), TOGETHER):
+            cut = [self._chunks(text) if text else [] for text in texts[at:at + TOGETHER]]
+            if len(self._known) > KNOWN:
+                self._known.clear()
+                self._known[""] = b""
+            if new := [chunk for chunk in set(chain.from_iterable(cut)) if chunk not in self._known]:
+                self._learn(new)
+            for chunks in cut:
+                yield chunks, list(map(self._known.__getitem__, chunks))
+
+    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """The token ids of each text, as 32-bit integers."""
+        return (np.frombuffer(b"".join(ids), np.int32) for _, ids in self._encoded(texts))
+
+    def counted(self, texts: list[str | None]) -> Iterator[tuple[list[str], list[int]]]:
+        """The chunks of each text and how many tokens each has."""
+        return ((chunks, [len(own) // 4 for own in ids]) for chunks, ids in self._encoded(texts))
 
     def counts(self, pre_tokens: list[str]) -> np.ndarray:
         """The number of tokens of each pre-token."""
@@ -119,7 +162,7 @@ def encode(text: Column | str, rank_file: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         bpe = shared(rank_file)
-        ids = [bpe.encode(text.as_py()) for text in texts]
+        ids = list(bpe.encode(texts.to_pylist()))
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
 

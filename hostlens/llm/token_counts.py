@@ -1,7 +1,7 @@
 """Token counts that follow edits without encoding whole texts again.
 
 A document keeps its counts as a segment tree over its pre-tokens.  A leaf
-covers about ``LEAF`` neighbouring pre-tokens and holds its number of characters and
+covers about ``LEAF`` neighbouring words and holds its number of characters and
 of tokens; every level above holds the sums of ``FANOUT`` nodes below it, up
 to one root.  An edit descends by character sums to the first leaf that it
 touches.  From the start of the leaf before that one, the text is cut into
@@ -46,17 +46,16 @@ _ARROW_COUNTED = pa.struct([("n_tokens", pa.int64()), ("n_chars_encoded", pa.int
 Tree = list[dict[str, list[int]]]
 
 
-def _leaves(bpe: ByteBpe, pre_tokens: list[str], leaves: int) -> tuple[list[int], list[int]]:
-    """Characters and tokens of the pre-tokens, dealt in order to this many leaves."""
-    ends = np.arange(leaves + 1) * len(pre_tokens) // leaves
-    sums = [np.cumsum([0, *sizes])[ends] for sizes in (map(len, pre_tokens), bpe.counts(pre_tokens))]
+def _leaves(parts: list[str], counts: list[int], leaves: int) -> tuple[list[int], list[int]]:
+    """Characters and tokens of parts of a text, dealt in order to this many leaves."""
+    ends = np.arange(leaves + 1) * len(parts) // leaves
+    sums = [np.cumsum([0, *sizes])[ends] for sizes in (map(len, parts), counts)]
     return np.diff(sums[0]).tolist(), np.diff(sums[1]).tolist()
 
 
-def build(bpe: ByteBpe, text: str | None) -> Tree:
-    """The segment tree of a text."""
-    pre_tokens = bpe.pre_tokens(text or "")
-    chars, tokens = _leaves(bpe, pre_tokens, max(1, -(-len(pre_tokens) // LEAF)))
+def build(parts: list[str], counts: list[int]) -> Tree:
+    """The segment tree of a text, given its chunks and their token counts."""
+    chars, tokens = _leaves(parts, counts, max(1, -(-len(parts) // LEAF)))
     tree = [{"chars": chars, "tokens": tokens}]
     while len(tree[-1]["chars"]) > 1:
         tree.append({name: [sum(below[at:at + FANOUT]) for at in range(0, len(below), FANOUT)]
@@ -99,7 +98,8 @@ def edit(bpe: ByteBpe, text: str, tree: Tree, start: int, length: int, replaceme
     else:
         behind = len(leaves)
     nodes = slice(first, behind)
-    tree[0]["chars"][nodes], tree[0]["tokens"][nodes] = _leaves(bpe, pre_tokens, behind - first)
+    tree[0]["chars"][nodes], tree[0]["tokens"][nodes] = _leaves(
+        pre_tokens, bpe.counts(pre_tokens), behind - first)
     for below, level in zip(tree, tree[1:]):
         nodes = slice(nodes.start // FANOUT, (nodes.stop - 1) // FANOUT + 1)
         for name, sums in level.items():
@@ -127,7 +127,7 @@ def count(text: Column | str, rank_file: bytes) -> Column:
     @F.arrow_udf(TREE)
     def trees(texts: pa.Array) -> pa.Array:
         bpe = shared(rank_file)
-        return pa.array([build(bpe, text.as_py()) for text in texts], _ARROW_TREE)
+        return pa.array([build(*own) for own in bpe.counted(texts.to_pylist())], _ARROW_TREE)
 
     return trees(text)
 
