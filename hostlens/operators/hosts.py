@@ -55,6 +55,11 @@ def with_host_key(hosts: DataFrame, host: str = "host") -> DataFrame:
     }).drop("__lit_text"))
 
 
+def _unmatched(text: F.Column) -> F.Column:
+    """A join key that meets no other, spread like the text; NULL keys would all go to one partition."""
+    return F.concat(F.lit("\0"), text)
+
+
 def resolve(hosts: DataFrame, primary: DataFrame, host: str = "host") -> DataFrame:
     """Add ``family``, ``hex`` and ``address`` of each host (NULL if unresolved).
 
@@ -65,7 +70,7 @@ def resolve(hosts: DataFrame, primary: DataFrame, host: str = "host") -> DataFra
     """
     df = with_host_key(hosts, host)
     h = F.col(host)
-    df = df.withColumn("__name", F.when(F.col("lit_family").isNull() & (h != ""), fold_name(h)))
+    df = df.withColumn("__name", F.when(F.col("lit_family").isNull() & (h != ""), fold_name(h)).otherwise(_unmatched(h)))
     names = primary.filter(F.col("family").isNotNull()).select(
         F.col("name").alias("__name"), F.col("family").alias("__dns_family"), F.col("hex").alias("__dns_hex"))
     df = df.join(names, "__name", "left")
@@ -96,7 +101,10 @@ def classify(resolved: DataFrame, blocks: DataFrame) -> DataFrame:
     """
     addresses = resolved.filter(F.col("hex").isNotNull()).select("family", "hex").distinct()
     located = geo.locate(addresses, blocks).select("family", "hex", "network", "country", "in_geo")
-    df = resolved.join(located, ["family", "hex"], "left")
+    place = F.concat_ws("/", "family", "hex")
+    located = located.select(place.alias("__place"), "network", "country", "in_geo")
+    df = (resolved.withColumn("__place", F.when(F.col("hex").isNotNull(), place).otherwise(_unmatched(F.col("host_key"))))
+          .join(located, "__place", "left").drop("__place"))
     df = df.withColumn("in_geo", F.coalesce(F.col("in_geo"), F.lit(False)))
     df = df.withColumn("outcome", outcome_of(F.col("address"), F.col("in_geo"), F.col("country")))
     # The network of a block without a country stays visible; the country only

@@ -38,13 +38,13 @@ def log_parse(access_lines: DataFrame) -> DataFrame:
     return parsed.dropDuplicates(LINE_KEY)
 
 
-def malformed_lines(access_lines: DataFrame) -> DataFrame:
-    """Distinct lines without a status field (fewer than six fields): the quarantine.
+def malformed_lines(access_lines: DataFrame, least_fields: int = fields.MIN_FIELDS_WITH_STATUS) -> DataFrame:
+    """Distinct lines with too few fields for a report: its quarantine.
 
-    Filtering before de-duplicating keeps well-formed lines out of the shuffle.
+    A report by status needs six fields, one by host a single field.  Filtering
+    before de-duplicating keeps well-formed lines out of the shuffle.
     """
-    parsed = with_fields(access_lines)
-    bad = parsed.filter(F.col("n_fields") < fields.MIN_FIELDS_WITH_STATUS)
+    bad = with_fields(access_lines).filter(F.col("n_fields") < least_fields)
     return bad.select("file", "offset", "line", "n_fields").dropDuplicates(LINE_KEY)
 
 

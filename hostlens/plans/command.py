@@ -2,14 +2,15 @@
 
 Usage::
 
-    spark-submit -m hostlens <command> <input> <output> --dns DNS --geo GEO
+    spark-submit report.py <command> <input> <output> --dns DNS --geo GEO
 
 Commands: ``status-count``, ``resolve-hostname-count`` (also accepted as
 ``known-hostname-count``), ``country-count`` and ``ip-hostname-count``.  The
-input is a Parquet line table (``file, offset, line``) or, with
-``--format text``, a folder of plain-text log files.  The output folder gets
-one text file of ``key<TAB>count`` lines ordered by key bytes; an existing
-folder is refused.  Exit codes: 0 on success, 1 when the job fails, 2 on a
+input is a folder of plain-text log files or, with ``--format parquet``, a
+Parquet line table (``file, offset, line``).  The output folder gets one text
+file of ``key<TAB>count`` lines ordered by key bytes; the lines that the report
+cannot use go to a Parquet table beside it, ``<output>-quarantine``.  Existing
+folders are refused.  Exit codes: 0 on success, 1 when the job fails, 2 on a
 usage error (nothing is written then).
 """
 
@@ -21,6 +22,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostlens.functions.fields import MIN_FIELDS_WITH_STATUS
+from hostlens.operators import parse
+from hostlens.operators.materialize import release
 from hostlens.plans import reports
 from hostlens.session import build_session, scratch_dir
 from hostlens.sources import fs
@@ -37,7 +41,7 @@ COMMANDS = (STATUS_COUNT, RESOLVE_HOSTNAME_COUNT, KNOWN_HOSTNAME_COUNT, COUNTRY_
 NEEDS_DNS = (RESOLVE_HOSTNAME_COUNT, KNOWN_HOSTNAME_COUNT, COUNTRY_COUNT, IP_HOSTNAME_COUNT)
 NEEDS_GEO = (COUNTRY_COUNT, IP_HOSTNAME_COUNT)
 
-USAGE = ("usage: hostlens <command> <input> <output> [--dns PATH] [--geo PATH] [--format parquet|text]\n"
+USAGE = ("usage: hostlens <command> <input> <output> [--dns PATH] [--geo PATH] [--format text|parquet]\n"
          "commands: " + ", ".join(COMMANDS))
 
 EXIT_OK = 0
@@ -74,18 +78,21 @@ def text_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def run_command(spark: SparkSession, command: str, input_path: str, output_path: str,
                 dns_path: str | None = None, geo_path: str | None = None,
-                input_format: str = "parquet") -> DataFrame:
-    """Run ``command`` and write its report folder; returns the written report."""
+                input_format: str = "text") -> DataFrame:
+    """Run ``command`` and write its report and quarantine; returns the written report."""
     if command not in COMMANDS:
         raise UsageError(f"unknown command: {command!r}")
-    if fs.exists(spark, output_path):
-        raise OutputExistsError(f"output folder already exists: {output_path}")
+    quarantine_path = output_path.rstrip("/") + "-quarantine"
+    for path in (output_path, quarantine_path):
+        if fs.exists(spark, path):
+            raise OutputExistsError(f"output folder already exists: {path}")
     lines = (text_lines(spark, input_path) if input_format == "text"
              else read_access_lines(spark, input_path))
     dns_records = read_dns_records(spark, dns_path) if dns_path else None
     geo_networks = read_geo_networks(spark, geo_path) if geo_path else None
     report = report_for(command, lines, dns_records, geo_networks)
     write_report(report, output_path)
+    parse.malformed_lines(lines, MIN_FIELDS_WITH_STATUS if command == STATUS_COUNT else 1).write.parquet(quarantine_path)
     return read_report(spark, output_path)
 
 
@@ -94,7 +101,7 @@ def report_command_job(spark: SparkSession, tables_dir: str, command: str = IP_H
     t = Tables(spark, tables_dir)
     output = scratch_dir(spark, "report-" + command)
     return run_command(spark, command, t.path("access_lines"), output,
-                       dns_path=t.path("dns_records"), geo_path=t.path("geo_networks"))
+                       dns_path=t.path("dns_records"), geo_path=t.path("geo_networks"), input_format="parquet")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -104,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("output")
     parser.add_argument("--dns")
     parser.add_argument("--geo")
-    parser.add_argument("--format", choices=("parquet", "text"), default="parquet")
+    parser.add_argument("--format", choices=("parquet", "text"), default="text")
     return parser
 
 
@@ -127,4 +134,6 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     except Exception as err:
         print(f"{args.command} failed: {err}", file=sys.stderr)
         return EXIT_FAILED
+    finally:
+        release(spark)
     return EXIT_OK

@@ -96,3 +96,36 @@ SELECT file, min(log_hour) AS log_hour, CAST(count(*) AS BIGINT) AS deliveries,
          AS lag_seconds
 FROM log_files GROUP BY file
 """
+
+
+def _first_hours(log_files: DataFrame) -> DataFrame:
+    return log_files.groupBy("file").agg(F.min("log_hour").alias("log_hour"))
+
+
+def status_hour_count(access_lines: DataFrame, log_files: DataFrame) -> DataFrame:
+    """``log_hour, status, cnt``: distinct lines per hour of their file and raw status, to see bursts of errors.
+
+    Lines are counted per file before the hours are joined, so the join sees a few rows for each file.
+    """
+    per_file = (parse.lines_with_status(parse.log_parse(access_lines)).groupBy("file", "status")
+                .agg(F.count(F.lit(1)).alias("cnt")))
+    return (per_file.join(_first_hours(log_files), "file", "left")
+            .groupBy("log_hour", "status").agg(F.sum("cnt").alias("cnt")))
+
+
+def late_line_count(access_lines: DataFrame, log_files: DataFrame) -> DataFrame:
+    """``file, log_hour, timed_lines, late_lines``: lines of each file whose request time lies before its hour.
+
+    A request time is a third field of one to ten digits, in epoch seconds.
+    """
+    line = fields.without_bom(F.col("line"), F.col("offset"))
+    time = F.regexp_extract(line, "^[^\t]*\t[^\t]*\t([0-9]{1,10})(?:\t|$)", 1)
+    lines = (access_lines.select("file", "offset", F.when(time != "", time.cast("bigint")).alias("time"))
+             .dropDuplicates(["file", "offset"]))
+    # At most one count for each second of a file; the hour is compared after the join.
+    per_time = lines.groupBy("file", "time").agg(F.count(F.lit(1)).alias("cnt"))
+    hour = F.unix_timestamp("log_hour")
+    count = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("cnt"))), F.lit(0))
+    return (per_time.join(_first_hours(log_files), "file", "left").groupBy("file", "log_hour")
+            .agg(count(F.col("time").isNotNull()).alias("timed_lines"), count(F.col("time") < hour).alias("late_lines"))
+            .withColumn("late_lines", F.when(F.col("log_hour").isNotNull(), F.col("late_lines"))))

@@ -2,7 +2,8 @@
 
 Each function takes a session and the folder holding ``access_lines``,
 ``log_files``, ``dns_records`` and ``geo_networks`` as Parquet, and returns
-the job's result as a DataFrame.  Nothing runs until the caller acts on it.
+the job's result as a DataFrame.  Jobs with lookups write their intermediate
+tables when they are called.
 """
 
 from __future__ import annotations
@@ -191,3 +192,13 @@ def file_line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.delivery_lag(_t(spark, tables_dir).log_files)
+
+
+def status_hour_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return files.status_hour_count(t.access_lines, t.log_files)
+
+
+def late_line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return files.late_line_count(t.access_lines, t.log_files)

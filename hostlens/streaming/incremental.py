@@ -5,14 +5,14 @@ with the UTC day of its first delivery; a later delivery adds nothing.  Days
 are processed in order; after each day the stored report equals the combined
 country and host report over every line entered so far.
 
-State lives in one folder:
+State lives in one folder with one version, ``v=N``, for each batch:
 
-* ``staged/``: per arrival day and host, the number of distinct lines (one
-  pass over the line table, partitioned by day so a day reads only its part);
-* ``report/day=YYYY-MM-DD/``: the report after that day;
-* ``done/``: the finished days.  A day is recorded only after its report is
-  written, so a restart skips finished days and redoes an unfinished one,
-  which rewrites the same report: re-running a day changes nothing.
+* ``v=N/files/``: the log files whose lines entered with this batch;
+* ``v=N/report/``: the report after it.  It is written last, so a version
+  without a finished report does not count and is written again.
+
+A run takes the files that no version holds, whatever their day, so files that
+arrive between two runs are never missed and none is counted twice.
 
 DNS resolution and the geo blocks are prepared once per run and reused by
 every day.
@@ -20,7 +20,7 @@ every day.
 
 from __future__ import annotations
 
-import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,62 +34,43 @@ from hostlens.sources.tables import Tables
 REPORT_SCHEMA = "key string, cnt bigint"
 
 
-def _paths(state_dir: str) -> tuple[str, str, str]:
-    root = state_dir.rstrip("/")
-    return f"{root}/staged", f"{root}/report", f"{root}/done"
-
-
-def stage_by_arrival_day(access_lines: DataFrame, log_files: DataFrame) -> DataFrame:
-    """Distinct lines per (arrival day of the file's first delivery, host)."""
-    first_day = (log_files.groupBy("file")
-                 .agg(F.to_date(F.min("arrived_at")).alias("day")))
-    lines = parse.lines_with_host(parse.log_parse(access_lines)).select("file", "host")
-    return (lines.join(first_day, "file")
-            .groupBy("day", "host").agg(F.count(F.lit(1)).alias("cnt")))
-
-
-def _finished_days(spark: SparkSession, done_path: str) -> set[dt.date]:
-    if not fs.exists(spark, done_path):
-        return set()
-    return {row.day for row in spark.read.parquet(done_path).select("day").distinct().collect()}
-
-
-def _day_folder(report_path: str, day: dt.date) -> str:
-    return f"{report_path}/day={day.isoformat()}"
+def _finished(spark: SparkSession, state_dir: str) -> list[int]:
+    """The numbers of the versions with a finished report, in order."""
+    numbers = [int(name[2:]) for name in fs.list_dirs(spark, state_dir) if re.fullmatch(r"v=\d+", name)]
+    return sorted(n for n in numbers if fs.exists(spark, f"{state_dir}/v={n}/report/_SUCCESS"))
 
 
 def ip_hostname_count_incremental(spark: SparkSession, access_lines: DataFrame, log_files: DataFrame,
                                   dns_records: DataFrame, geo_networks: DataFrame, state_dir: str) -> DataFrame:
-    """Process every arrival day not finished yet; return the stored report."""
-    staged_path, report_path, done_path = _paths(state_dir)
-    if not fs.exists(spark, f"{staged_path}/_SUCCESS"):
-        stage_by_arrival_day(access_lines, log_files).write.mode("overwrite").partitionBy("day").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    # The list of days has one entry per calendar day: small by construction.
-    days = sorted(row.day for row in staged.select("day").distinct().collect())
-    finished = _finished_days(spark, done_path)
+    """Add the files not entered yet, one arrival day at a time; return the stored report."""
+    state_dir = state_dir.rstrip("/")
+    versions = _finished(spark, state_dir)
+    arrived = log_files.groupBy("file").agg(F.to_date(F.min("arrived_at")).alias("day"))
+    if versions:
+        entered = spark.read.parquet(*[f"{state_dir}/v={n}/files" for n in versions])
+        arrived = arrived.join(entered, "file", "left_anti")
+    arrived = materialize(arrived)
+    lines = parse.lines_with_host(parse.log_parse(access_lines)).select("file", "host")
+    staged = materialize(lines.join(arrived, "file").groupBy("day", "host").agg(F.count(F.lit(1)).alias("cnt")))
     primary = dns.primary_addresses(dns_records)
     blocks = geo.geo_blocks(geo_networks)
 
-    previous = None
-    for day in days:
-        if day in finished:
-            previous = day
-            continue
+    latest = versions[-1] if versions else None
+    # One entry for each calendar day.
+    for day in sorted(row.day for row in arrived.select("day").distinct().collect()):
         day_hosts = staged.filter(F.col("day") == F.lit(day)).select("host", "cnt")
         dim = hosts.classify(materialize(hosts.resolve(day_hosts, primary)), blocks)
-        keyed = dim.select(F.explode(hosts.report_keys_ip_hostname(F.col("outcome"), F.col("country"))).alias("key"),
-                           "cnt")
-        merged = counts.sum_counts(keyed)
-        if previous is not None:
-            stored = spark.read.parquet(_day_folder(report_path, previous))
-            merged = counts.report_merge([stored, merged])
-        merged.write.mode("overwrite").parquet(_day_folder(report_path, day))
-        spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(done_path)
-        previous = day
-    if previous is None:
+        merged = counts.sum_counts(dim.select(
+            F.explode(hosts.report_keys_ip_hostname(F.col("outcome"), F.col("country"))).alias("key"), "cnt"))
+        if latest is not None:
+            merged = counts.report_merge([spark.read.parquet(f"{state_dir}/v={latest}/report"), merged])
+        latest = 0 if latest is None else latest + 1
+        (arrived.filter(F.col("day") == F.lit(day)).select("file")
+         .write.mode("overwrite").parquet(f"{state_dir}/v={latest}/files"))
+        merged.write.mode("overwrite").parquet(f"{state_dir}/v={latest}/report")
+    if latest is None:
         return spark.createDataFrame([], REPORT_SCHEMA)
-    return spark.read.parquet(_day_folder(report_path, previous)).select("key", "cnt")
+    return spark.read.parquet(f"{state_dir}/v={latest}/report").select("key", "cnt")
 
 
 def ip_hostname_count_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
