@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from hostlens.llm.byte_bpe import ByteBpe, shared
 
-LEAF = 32
+LEAF = 12
 FANOUT = 16
 
 #: Levels from the leaves to the root, each with the characters and tokens of its nodes.
