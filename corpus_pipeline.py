@@ -41,11 +41,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text again."""
-    ranks = queries.vocabulary()
     text = F.coalesce(docs["text"], F.lit(""))
-    return (docs.select("doc_id", "lang", "source", text.alias("text"), byte_bpe.encode(text, ranks).alias("token_ids"))
-            .select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids",
-                    (byte_bpe.decode("token_ids", ranks) == F.encode("text", "UTF-8")).alias("exact")))
+    return (docs.select("doc_id", "lang", "source", text.alias("text"),
+                        byte_bpe.round_trip(text, queries.vocabulary()).alias("own"))
+            .select("doc_id", "lang", "source", F.size("own.ids").alias("n_tokens"), F.col("own.ids").alias("token_ids"),
+                    (F.col("own.decoded") == F.encode("text", "UTF-8")).alias("exact")))
 
 
 STAGES = [

@@ -157,23 +157,31 @@ def read_rank_file(path: str) -> bytes:
         return file.read()
 
 
+def _id_lists(bpe: ByteBpe, texts: pa.Array) -> pa.Array:
+    ids = list(bpe.encode(texts.to_pylist()))
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+
+
+def _decoded(bpe: ByteBpe, lists: pa.Array) -> pa.Array:
+    return pa.array([bpe.decode(row.values.tolist() if row.is_valid else []) for row in lists], pa.binary())
+
+
 def encode(text: Column | str, rank_file: bytes) -> Column:
     """Token ids of a text column, as ``array<int>``."""
-    @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        bpe = shared(rank_file)
-        ids = list(bpe.encode(texts.to_pylist()))
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
-
-    return token_ids(text)
+    return F.arrow_udf(lambda texts: _id_lists(shared(rank_file), texts), "array<int>")(text)
 
 
 def decode(ids: Column | str, rank_file: bytes) -> Column:
     """The bytes that a column of token ids stands for."""
-    @F.arrow_udf("binary")
-    def decoded(lists: pa.Array) -> pa.Array:
-        bpe = shared(rank_file)
-        return pa.array([bpe.decode(row.values.tolist() if row.is_valid else []) for row in lists], pa.binary())
+    return F.arrow_udf(lambda lists: _decoded(shared(rank_file), lists), "binary")(ids)
+
+
+def round_trip(text: Column | str, rank_file: bytes) -> Column:
+    """``ids``, and the bytes ``decoded`` from them, in one pass; decoding an encoded column would encode it twice."""
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _id_lists(shared(rank_file), texts)
+        return pa.StructArray.from_arrays([ids, _decoded(shared(rank_file), ids)], ["ids", "decoded"])
 
-    return decoded(ids)
+    return both(text)

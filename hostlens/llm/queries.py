@@ -43,12 +43,11 @@ def vocabulary() -> bytes:
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256``: digests of every document's token ids and of their decoding."""
-    ranks = vocabulary()
-    encoded = table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode("text", ranks).alias("ids"))
+    encoded = table(spark, tables_dir, "documents").select("doc_id", byte_bpe.round_trip("text", vocabulary()).alias("own"))
     return encoded.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"))
+        "doc_id", F.size("own.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("own.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("own.decoded", 256).alias("decoded_sha256"))
 
 
 def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

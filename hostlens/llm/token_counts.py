@@ -129,7 +129,8 @@ def count(text: Column | str, rank_file: bytes) -> Column:
         bpe = shared(rank_file)
         return pa.array([build(*own) for own in bpe.counted(texts.to_pylist())], _ARROW_TREE)
 
-    return trees(text)
+    # Spark repeats a deterministic function inside another that uses its result.
+    return trees.asNondeterministic()(text)
 
 
 def total(tree: Column | str) -> Column:

@@ -34,6 +34,8 @@ def test_ids_and_round_trip(spark, documents, ranks, texts):
         text = texts[row.doc_id] or ""
         assert row.ids == expected.encode_ordinary(text)
         assert bytes(row.raw) == text.encode()
+    both = documents(list(enumerate(texts))).select(byte_bpe.round_trip("text", ranks).alias("own"), "text")
+    assert both.filter("own.decoded <> encode(coalesce(text, ''), 'UTF-8')").count() == 0
 
 
 def test_counts_follow_edits(spark, ranks, texts):
