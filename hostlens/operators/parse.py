@@ -9,7 +9,7 @@ the line, with its referer and user agent, never does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.functions import fields
@@ -28,6 +28,12 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return df.drop("__line")
 
 
+def request_time(line: Column, offset: Column) -> Column:
+    """Epoch seconds of a line's third field, if that is one to ten digits, else NULL."""
+    time = F.regexp_extract(fields.without_bom(line, offset), "^[^\t]*\t[^\t]*\t([0-9]{1,10})(?:\t|\\z)", 1)
+    return F.when(time != "", time.cast("bigint"))
+
+
 def log_parse(access_lines: DataFrame) -> DataFrame:
     """One row per distinct line: ``file, offset, host, status, n_fields``.
 

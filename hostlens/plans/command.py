@@ -5,7 +5,8 @@ Usage::
     spark-submit report.py <command> <input> <output> --dns DNS --geo GEO
 
 Commands: ``status-count``, ``resolve-hostname-count`` (also accepted as
-``known-hostname-count``), ``country-count`` and ``ip-hostname-count``.  The
+``known-hostname-count``), ``country-count``, ``ip-hostname-count``, and
+``all-reports``, which writes each of the four below the output folder.  The
 input is a folder of plain-text log files or, with ``--format parquet``, a
 Parquet line table (``file, offset, line``).  The output folder gets one text
 file of ``key<TAB>count`` lines ordered by key bytes; the lines that the report
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +39,13 @@ RESOLVE_HOSTNAME_COUNT = "resolve-hostname-count"
 KNOWN_HOSTNAME_COUNT = "known-hostname-count"
 COUNTRY_COUNT = "country-count"
 IP_HOSTNAME_COUNT = "ip-hostname-count"
+ALL_REPORTS = "all-reports"
 COMMANDS = (STATUS_COUNT, RESOLVE_HOSTNAME_COUNT, KNOWN_HOSTNAME_COUNT, COUNTRY_COUNT, IP_HOSTNAME_COUNT)
 NEEDS_DNS = (RESOLVE_HOSTNAME_COUNT, KNOWN_HOSTNAME_COUNT, COUNTRY_COUNT, IP_HOSTNAME_COUNT)
 NEEDS_GEO = (COUNTRY_COUNT, IP_HOSTNAME_COUNT)
 
 USAGE = ("usage: hostlens <command> <input> <output> [--dns PATH] [--geo PATH] [--format text|parquet]\n"
-         "commands: " + ", ".join(COMMANDS))
+         "commands: " + ", ".join((*COMMANDS, ALL_REPORTS)))
 
 EXIT_OK = 0
 EXIT_FAILED = 1
@@ -96,6 +99,19 @@ def run_command(spark: SparkSession, command: str, input_path: str, output_path:
     return read_report(spark, output_path)
 
 
+def run_all_reports(spark: SparkSession, input_path: str, output_path: str, dns_path: str | None,
+                    geo_path: str | None, input_format: str = "text") -> DataFrame:
+    """Write all four reports, each with its quarantine, below a new folder; ``report, key, cnt`` as written."""
+    if not (dns_path and geo_path):
+        raise UsageError(f"{ALL_REPORTS} needs a DNS snapshot (--dns) and a geo table (--geo)")
+    if fs.exists(spark, output_path):
+        raise OutputExistsError(f"output folder already exists: {output_path}")
+    written = [run_command(spark, name, input_path, f"{output_path.rstrip('/')}/{name}", dns_path, geo_path, input_format)
+               .select(F.lit(name).alias("report"), "key", "cnt")
+               for name in (STATUS_COUNT, RESOLVE_HOSTNAME_COUNT, COUNTRY_COUNT, IP_HOSTNAME_COUNT)]
+    return reduce(DataFrame.unionByName, written)
+
+
 def report_command_job(spark: SparkSession, tables_dir: str, command: str = IP_HOSTNAME_COUNT) -> DataFrame:
     """Run a report command over a table folder into a fresh output folder."""
     t = Tables(spark, tables_dir)
@@ -122,12 +138,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         args = _parser().parse_args(argv)
     except SystemExit:
         return EXIT_USAGE
-    if args.command not in COMMANDS:
+    if args.command not in (*COMMANDS, ALL_REPORTS):
         print(USAGE, file=sys.stderr)
         return EXIT_USAGE
     spark = spark or build_session("hostlens " + args.command)
     try:
-        run_command(spark, args.command, args.input, args.output, args.dns, args.geo, args.format)
+        if args.command == ALL_REPORTS:
+            run_all_reports(spark, args.input, args.output, args.dns, args.geo, args.format)
+        else:
+            run_command(spark, args.command, args.input, args.output, args.dns, args.geo, args.format)
     except UsageError as err:
         print(f"{err}\n{USAGE}", file=sys.stderr)
         return EXIT_USAGE

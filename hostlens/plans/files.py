@@ -118,9 +118,7 @@ def late_line_count(access_lines: DataFrame, log_files: DataFrame) -> DataFrame:
 
     A request time is a third field of one to ten digits, in epoch seconds.
     """
-    line = fields.without_bom(F.col("line"), F.col("offset"))
-    time = F.regexp_extract(line, "^[^\t]*\t[^\t]*\t([0-9]{1,10})(?:\t|$)", 1)
-    lines = (access_lines.select("file", "offset", F.when(time != "", time.cast("bigint")).alias("time"))
+    lines = (access_lines.select("file", "offset", parse.request_time(F.col("line"), F.col("offset")).alias("time"))
              .dropDuplicates(["file", "offset"]))
     # At most one count for each second of a file; the hour is compared after the join.
     per_time = lines.groupBy("file", "time").agg(F.count(F.lit(1)).alias("cnt"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.operators import dns, geo, parse
-from hostlens.plans import files, reports
+from hostlens.plans import files, reports, traffic
 from hostlens.sources.tables import Tables
 
 
@@ -155,6 +155,17 @@ def lookup_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.lookup_rejects(t.access_lines, t.dns_records, t.geo_networks)
 
 
+# Visits and broken links.
+
+def client_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return traffic.client_visits(t.access_lines, t.dns_records, t.geo_networks)
+
+
+def missing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.missing_pages(_t(spark, tables_dir).access_lines)
+
+
 # DNS snapshot.
 
 def dns_primary_address(spark: SparkSession, tables_dir: str) -> DataFrame:

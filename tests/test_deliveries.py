@@ -1,11 +1,13 @@
 """Reports over small made-up logs: late files, restarts, hours, and commands on text folders."""
 
 import datetime as dt
+import gzip
 import os
 
 import pytest
 
 from hostlens.plans import command, files, reports
+from hostlens.sources.reports import read_report
 from hostlens.streaming import incremental
 
 HOUR = dt.datetime(2026, 6, 1, 12)
@@ -91,3 +93,22 @@ def test_command_on_text_logs(spark, tables, scratch):
         assert b"".join(open(f"{output}/{part}", "rb").read() for part in parts).decode() == report
         assert sorted(row.line for row in spark.read.parquet(f"{output}-quarantine").collect()) == unusable
         assert command.main(arguments, spark) == 1
+
+
+def test_all_reports_read_compressed_logs(spark, tables, scratch):
+    _, _, dns, geo = tables
+    os.makedirs(f"{scratch}/logs/sub")
+    with gzip.open(f"{scratch}/logs/sub/a.log.gz", "wt") as file:
+        file.write(_line("one.example") + "\ntoo\tshort\n")
+    dns.write.parquet(f"{scratch}/dns")
+    geo.write.parquet(f"{scratch}/geo")
+    arguments = ["all-reports", f"{scratch}/logs", f"{scratch}/out"]
+    assert command.main(arguments, spark) == 2
+    arguments += ["--dns", f"{scratch}/dns", "--geo", f"{scratch}/geo"]
+    assert command.main(arguments, spark) == 0
+    expected = {"status-count": {"200": 1}, "resolve-hostname-count": {"HOST_KNOWN": 1, "HOST_UNKNOWN": 1},
+                "country-count": {"Here": 1}, "ip-hostname-count": {"Here": 1, "KNOWN HOST": 1, "UNKNOWN HOST": 1}}
+    for name, report in expected.items():
+        assert _report(read_report(spark, f"{scratch}/out/{name}")) == report
+        assert spark.read.parquet(f"{scratch}/out/{name}-quarantine").count() == (name == "status-count")
+    assert command.main(arguments, spark) == 1
