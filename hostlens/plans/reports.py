@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from hostlens.functions import fields
 from hostlens.operators import counts, dns, geo, hosts, parse, skew
 from hostlens.operators.hosts import LOCATED, MALFORMED, NO_COUNTRY, UNKNOWN_HOST, UNKNOWN_IP
+from hostlens.operators.materialize import materialize
 
 HOST_KNOWN = "HOST_KNOWN"
 HOST_UNKNOWN = "HOST_UNKNOWN"
@@ -180,11 +181,11 @@ def host_outcome(access_lines: DataFrame, dns_records: DataFrame, geo_networks:
 
 def outcome_count(access_lines: DataFrame, dns_records: DataFrame, geo_networks: DataFrame) -> DataFrame:
     """Distinct lines per lookup outcome, ``malformed`` for lines with no field."""
-    parsed = parse.log_parse(access_lines)
-    dim = hosts.host_dimension(host_counts(parsed), dns_records, geo_networks)
+    # The lines with no field are the count of the NULL host.
+    per_host = materialize(parse.log_parse(access_lines).groupBy("host").agg(F.count(F.lit(1)).alias("cnt")))
+    dim = hosts.host_dimension(parse.lines_with_host(per_host), dns_records, geo_networks)
     per_outcome = dim.groupBy("outcome").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-    malformed = (parsed.filter(F.col("host").isNull())
-                 .groupBy(F.lit(MALFORMED).alias("outcome")).agg(F.count(F.lit(1)).alias("cnt")))
+    malformed = per_host.filter(F.col("host").isNull()).select(F.lit(MALFORMED).alias("outcome"), "cnt")
     return per_outcome.unionByName(malformed)
 
 
@@ -206,11 +207,11 @@ def no_country_block_hits(access_lines: DataFrame, dns_records: DataFrame, geo_n
 
 def country_status_count(access_lines: DataFrame, dns_records: DataFrame, geo_networks: DataFrame) -> DataFrame:
     """Located requests per country and raw status text."""
-    parsed = parse.log_parse(access_lines)
-    dim = hosts.host_dimension(host_counts(parsed), dns_records, geo_networks)
+    per_status = materialize(host_counts(parse.log_parse(access_lines), "status"))
+    per_host = per_status.groupBy("host").agg(F.sum("cnt").alias("cnt"))
+    dim = hosts.host_dimension(per_host, dns_records, geo_networks)
     located = dim.filter(F.col("outcome") == LOCATED).select("host", "country")
-    per_status = host_counts(parse.lines_with_status(parsed), "status")
-    return (per_status.join(located, "host")
+    return (per_status.filter(F.col("status").isNotNull()).join(located, "host")
             .groupBy("country", "status").agg(F.sum("cnt").cast("bigint").alias("cnt")))
 
 
