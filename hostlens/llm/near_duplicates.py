@@ -13,9 +13,13 @@ similarity.  Only darts up to a time that shrinks with the size of the document
 are thrown, so a long text costs no more darts than a short one.
 
 *Links.*  Texts with equal words are one text from here on.  Texts that agree in
-all coordinates of a band share a bucket, and each is paired with the smallest id
-there, never all with all; texts close to each other meet in most of the bands.
-Pairs are checked on their whole bags before they count as links.
+all coordinates of a band share a bucket, and each is first paired with the smallest
+id there; texts close to each other meet in most of the bands.  Where a bucket then
+still holds several classes, its texts meet again by their rarest shingles: two
+similar texts share one so early in both that few unlike ones do.  Each is paired
+with one text for each shingle, another for most, and what is of different classes
+even then with each other, so no link between classes is lost and no large class is
+paired within itself.  Pairs are checked on their whole bags before they count as links.
 
 *Classes.*  A document with several links hands all but the smallest on to the
 documents they lead to, until every document has one link; these are then
@@ -35,7 +39,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.operators.materialize import materialize
@@ -127,24 +131,112 @@ def signatures(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(_signatures, SIGNATURE)
 
 
-def links(texts: DataFrame) -> DataFrame:
-    """``doc_id, to_id`` of similar texts, ``to_id`` the smaller; ``texts`` are signatures of different texts."""
-    members = texts.select("doc_id", "n_cells", F.posexplode("bands").alias("band", "bucket"))
-    buckets = materialize(members.groupBy("band", "bucket")
-                          .agg(F.min(F.struct("doc_id", "n_cells")).alias("first"), F.count("*").alias("texts"))
-                          .filter("texts > 1").select("band", "bucket", "first"))
-    sizes = F.least("n_cells", "first.n_cells") / F.greatest("n_cells", "first.n_cells")
-    pairs = materialize(members.join(buckets, ["band", "bucket"])
-                        .filter((F.col("doc_id") != F.col("first.doc_id")) & (sizes >= SIMILAR))
-                        .select("doc_id", F.col("first.doc_id").alias("to_id")).distinct())
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``doc_id, to_id`` of the pairs whose whole bags are similar."""
     own = texts.select("doc_id", "cells")
     other = texts.select(F.col("doc_id").alias("to_id"), F.col("cells").alias("to_cells"))
     shared = F.size(F.array_intersect("cells", "to_cells"))
-    return (pairs.join(own, "doc_id").join(other, "to_id")
+    return (materialize(pairs.distinct()).join(own, "doc_id").join(other, "to_id")
             .filter(shared >= SIMILAR * (F.size("cells") + F.size("to_cells") - shared))
             .select("doc_id", "to_id"))
 
 
+def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    return rows.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+
+
+def _links_to_first(texts: DataFrame) -> DataFrame:
+    """Links to the smallest id of each bucket."""
+    members = texts.select("doc_id", "n_cells", F.posexplode("bands").alias("band", "bucket"))
+    buckets = materialize(members.groupBy("band", "bucket")
+                          .agg(F.min(F.struct("doc_id", "n_cells")).alias("first"), F.count("*").alias("texts"))
+                          .filter("texts > 1").select("band", "bucket", "first"))
+    sizes = F.least("n_cells", "first.n_cells") / F.greatest("n_cells", "first.n_cells")
+    return _similar(members.join(buckets, ["band", "bucket"])
+                    .filter((F.col("doc_id") != F.col("first.doc_id")) & (sizes >= SIMILAR))
+                    .select("doc_id", F.col("first.doc_id").alias("to_id")), texts)
+
+
+def _undecided(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """``doc_id, n_cells, cells`` of the texts in buckets that hold several classes."""
+    members = materialize(_with_class(texts.select("doc_id", F.posexplode("bands").alias("band", "bucket")), classes))
+    mixed = materialize(members.groupBy("band", "bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+                        .filter("low < high").select("band", "bucket"))
+    return texts.select("doc_id", "n_cells", "cells").join(
+        materialize(members.join(mixed, ["band", "bucket"]).select("doc_id").distinct()), "doc_id")
+
+
+def _rarest(texts: DataFrame) -> DataFrame:
+    """``doc_id, n_cells, cell, left``: the rarest shingles that a similar text can have first in common with each.
+
+    ``left`` counts the shingles from this one on, so it bounds what two texts share that meet here first.
+    """
+    each = materialize(texts.select("doc_id", "n_cells", F.explode("cells").alias("cell")))
+    repeated = materialize(each.groupBy("cell").agg(F.count("*").alias("texts")).filter("texts > 1"))
+    # Shingles of one text only are its rarest, so the repeated ones are its last.
+    return (each.join(repeated, "cell").groupBy("doc_id", "n_cells")
+            .agg(F.sort_array(F.collect_list(F.struct("texts", "cell"))).alias("ranked"))
+            .select("doc_id", "n_cells", F.size("ranked").alias("repeated"), F.posexplode("ranked").alias("at", "ranked"))
+            .select("doc_id", "n_cells", "ranked.cell", (F.col("repeated") - F.col("at")).alias("left"))
+            .filter(F.col("left") >= SIMILAR * F.col("n_cells") - 1e-6))
+
+
+def _can_link(one: str, other: str) -> Column:
+    """Whether two texts of different classes that share a rare shingle can be similar."""
+    of = lambda name: (F.col(f"{one}.{name}"), F.col(f"{other}.{name}"))
+    return (F.least(*of("left")) * (1 + SIMILAR) >= SIMILAR * sum(of("n_cells")) - 1e-6) & (
+        F.col(f"{one}.class_id") != F.col(f"{other}.class_id"))
+
+
+def _pair(one: str, other: str) -> list[Column]:
+    ids = F.col(f"{one}.doc_id"), F.col(f"{other}.doc_id")
+    return [F.greatest(*ids).alias("doc_id"), F.least(*ids).alias("to_id")]
+
+
+def _early() -> Column:
+    """Whether the smaller of two similar texts can have this shingle first in common with the larger."""
+    return F.col("left") * (1 + SIMILAR) >= 2 * SIMILAR * F.col("n_cells") - 1e-6
+
+
+def _links_by_shingle(rare: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links to one text for each rare shingle, drawn by hash so that a text meets many of a large group."""
+    members = materialize(_with_class(rare, classes))
+    drawn = F.struct(F.xxhash64("cell", "doc_id").alias("draw"), "doc_id", "n_cells", "left", "class_id")
+    first = materialize(members.groupBy("cell").agg(
+        F.min(F.when(_early(), drawn)).alias("first"),
+        F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("low < high").select("cell", "first"))
+    return _similar(members.alias("own").join(first, "cell").filter(_can_link("own", "first"))
+                    .select(*_pair("own", "first")), texts)
+
+
+def _links_between_classes(rare: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """All links between texts of different classes that share a rare shingle."""
+    members = materialize(_with_class(rare, classes))
+    largest = materialize(members.groupBy("cell", "class_id").agg(F.count("*").alias("texts")).groupBy("cell")
+                          .agg(F.max_by("class_id", F.struct("texts", "class_id")).alias("largest"), F.count("*").alias("classes"))
+                          .filter("classes > 1").select("cell", "largest"))
+    # One of two classes is not the largest, so that one need not be paired within itself.
+    others = materialize(members.join(largest, "cell").filter("class_id != largest").drop("largest"))
+    pairs = [one.alias("own").join(other.alias("other"), (F.col("own.cell") == F.col("other.cell")) & _can_link("own", "other"))
+             .select(*_pair("own", "other")) for one, other in ((others, members.filter(_early())), (others.filter(_early()), members))]
+    return _similar(pairs[0].union(pairs[1]), texts)
+
+
+def links(texts: DataFrame) -> DataFrame:
+    """``doc_id, to_id`` of similar texts, ``to_id`` the smaller; ``texts`` are signatures of different texts.
+
+    They lead from each text to all that share a bucket with it and are similar, directly or through others.
+    """
+    found = materialize(_links_to_first(texts))
+    classes = follow(found)
+    rare = materialize(_rarest(_undecided(texts, classes)))
+    more = materialize(_links_by_shingle(rare, classes, texts))
+    if not more.isEmpty():
+        found = found.union(more)
+        classes = follow(found)
+    return found.union(_links_between_classes(rare, classes, texts)).distinct()
+
+
 def follow(found: DataFrame) -> DataFrame:
     """``doc_id, class_id`` of every linked document but the smallest of its class."""
     found = materialize(found)

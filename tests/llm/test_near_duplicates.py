@@ -66,6 +66,26 @@ def test_classes_match_all_pairs(spark, documents, rows):
     assert found == _classes(rows)
 
 
+def test_links_behind_unlike_texts(spark, documents):
+    """Made-up texts on one template, unlike each other, have the smallest ids in the buckets of similar ones."""
+    draw = random.Random(8)
+
+    def text(n):
+        return [f"w{draw.randrange(9000)}" for _ in range(n)]
+
+    template = text(170)
+    texts = [template + text(30) for _ in range(150)]
+    for _ in range(60):
+        own = text(30)
+        texts += [template + own, template + own[:12] + text(18)]
+    copied = template + text(30)
+    for at in range(40):
+        texts.append(copied[:4 * at] + text(1) + copied[4 * at + 1:])
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(documents(rows)).collect()}
+    assert found == _classes(rows)
+
+
 def test_one_of_each_class_stays(spark, documents, rows):
     expected = sorted(i for i, low in _classes(rows).items() if i == low)
     kept = near_duplicates.keep_one(documents([*rows, rows[0], rows[3], (None, "a"), (None, None)]))
