@@ -24,6 +24,20 @@ def test_main_text(spark):
                      5: f"{long.strip()}\nand more", 6: "\n".join("x" * 5000), 7: "a < b <", 8: ""}
 
 
+def test_names_of_whole_pages_and_short_lines():
+    long = ("word " * 60).strip()
+    article = f"<article class='no-comments'><h1>A</h1><p>{long}</p></article>"
+    for page in (f"<body class='has-sidebar'>{article}</body>", f"<div class='with-sidebar'><p>Menu</p>{article}</div>",
+                 f"<main id='menu'><h1>A</h1><p>{long}</p></main>"):
+        assert html_text.main_text(page) == f"A\n{long}"
+    comments = "<div id='comments'><article>First!</article></div>"
+    assert html_text.main_text(f"<div>{long}</div>{comments}") == long
+    assert html_text.main_text(article + comments) == f"A\n{long}"
+    aside = "<ul class='related'><li>x<li>y<li>z</ul>"
+    page = f"<p>Menu</p><h1>A</h1><p>By B</p><p>{long}</p>{aside}<h2>C</h2><p>So.</p><p>{'d' * 20}</p><p>e</p><p>{long}</p>"
+    assert html_text.main_text(page) == f"A\nBy B\n{long}\nC\nSo.\n{'d' * 20}\ne\n{long}"
+
+
 def test_address_rules(spark):
     rules = [url_filter.Rule("allow", "com/"), url_filter.Rule("block", "ex.com/en/"), url_filter.Rule("allow", "w.ex.com/en/")]
     expected = {"http://Ex.com/en/1?x#y": ("ex.com", "/en/1", "ex.com/en/", "block"),
