@@ -33,7 +33,7 @@ def without_bom(line: Column, offset: Column) -> Column:
 
 def field_text(line: Column) -> Column:
     """The line with its trailing run of tabs removed (trailing empty fields)."""
-    return F.regexp_replace(line, "\t+\\z", "")
+    return F.rtrim(line, F.lit("\t"))
 
 
 def n_fields(line: Column) -> Column:

@@ -19,14 +19,15 @@ from __future__ import annotations
 
 import argparse
 import sys
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.functions.fields import MIN_FIELDS_WITH_STATUS
-from hostlens.operators import parse
-from hostlens.operators.materialize import release
+from hostlens.operators import counts, dns, hosts, parse
+from hostlens.operators.materialize import materialize, release
 from hostlens.plans import reports
 from hostlens.session import build_session, scratch_dir
 from hostlens.sources import fs
@@ -56,47 +57,70 @@ class UsageError(ValueError):
     """Bad command name or arguments."""
 
 
-def report_for(command: str, access_lines: DataFrame, dns_records: DataFrame | None = None,
-               geo_networks: DataFrame | None = None) -> DataFrame:
-    """The report DataFrame of ``command`` (names match exactly)."""
-    if command not in COMMANDS:
-        raise UsageError(f"unknown command: {command!r}")
-    if command in NEEDS_DNS and dns_records is None:
-        raise UsageError(f"{command} needs a DNS snapshot (--dns)")
-    if command in NEEDS_GEO and geo_networks is None:
-        raise UsageError(f"{command} needs a geo table (--geo)")
-    if command == STATUS_COUNT:
-        return reports.status_count(access_lines)
-    if command in (RESOLVE_HOSTNAME_COUNT, KNOWN_HOSTNAME_COUNT):
-        return reports.resolve_hostname_count(access_lines, dns_records)
-    if command == COUNTRY_COUNT:
-        return reports.country_count(access_lines, dns_records, geo_networks)
-    return reports.ip_hostname_count(access_lines, dns_records, geo_networks)
-
-
-def text_lines(spark: SparkSession, root: str) -> DataFrame:
-    """A text log folder as a line table; each line gets a distinct id as offset."""
-    return log_scan(spark, root).select("file", F.monotonically_increasing_id().alias("offset"), "line")
-
-
-def run_command(spark: SparkSession, command: str, input_path: str, output_path: str,
-                dns_path: str | None = None, geo_path: str | None = None,
-                input_format: str = "text") -> DataFrame:
-    """Run ``command`` and write its report and quarantine; returns the written report."""
-    if command not in COMMANDS:
-        raise UsageError(f"unknown command: {command!r}")
-    quarantine_path = output_path.rstrip("/") + "-quarantine"
-    for path in (output_path, quarantine_path):
-        if fs.exists(spark, path):
-            raise OutputExistsError(f"output folder already exists: {path}")
-    lines = (text_lines(spark, input_path) if input_format == "text"
-             else read_access_lines(spark, input_path))
-    dns_records = read_dns_records(spark, dns_path) if dns_path else None
-    geo_networks = read_geo_networks(spark, geo_path) if geo_path else None
-    report = report_for(command, lines, dns_records, geo_networks)
-    write_report(report, output_path)
-    parse.malformed_lines(lines, MIN_FIELDS_WITH_STATUS if command == STATUS_COUNT else 1).write.parquet(quarantine_path)
-    return read_report(spark, output_path)
+def parsed_lines(spark: SparkSession, path: str, input_format: str) -> DataFrame:
+    """The log as a written table of ``file, offset, host, status, n_fields`` and, where a report cannot use it, ``line``.
+
+    Every report and quarantine of a run reads this table, so the log is parsed
+    once.  Lines of text files have no byte offset and need none: each is read once
+    and gets a distinct number.
+    """
+    if input_format == "text":
+        scanned = log_scan(spark, path)
+        # Decided from the names of the files alone; none is opened.
+        if not scanned.filter(F.lower("file").endswith(".parquet")).isEmpty():
+            raise UsageError(f"{path} holds Parquet files; read them with --format parquet")
+        parsed = parse.with_fields(scanned.select("file", F.monotonically_increasing_id().alias("offset"), "line"))
+    else:
+        parsed = parse.with_fields(read_access_lines(spark, path)).dropDuplicates(parse.LINE_KEY)
+    unusable = F.col("n_fields") < MIN_FIELDS_WITH_STATUS
+    return materialize(parsed.select("file", "offset", "host", "status", "n_fields", F.when(unusable, F.col("line")).alias("line")))
+
+
+def build_reports(commands: Iterable[str], parsed: DataFrame, dns_records: DataFrame | None = None,
+                  geo_networks: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The report of each command over parsed lines; those with lookups share one table of hosts."""
+    for command in commands:
+        if command in NEEDS_DNS and dns_records is None:
+            raise UsageError(f"{command} needs a DNS snapshot (--dns)")
+        if command in NEEDS_GEO and geo_networks is None:
+            raise UsageError(f"{command} needs a geo table (--geo)")
+    if any(command in NEEDS_GEO for command in commands):
+        known = hosts.host_dimension(reports.host_counts(parsed), dns_records, geo_networks)
+    elif any(command in NEEDS_DNS for command in commands):
+        known = hosts.resolve(reports.host_counts(parsed), dns.primary_addresses(dns_records))
+    built = {}
+    for command in commands:
+        if command == STATUS_COUNT:
+            built[command] = counts.count_by_key(parse.lines_with_status(parsed), "status")
+        elif command in (RESOLVE_HOSTNAME_COUNT, KNOWN_HOSTNAME_COUNT):
+            built[command] = reports.resolve_report(known)
+        elif command == COUNTRY_COUNT:
+            built[command] = reports.country_report(known)
+        else:
+            built[command] = reports.combined_report(known)
+    return built
+
+
+def write_reports(spark: SparkSession, outputs: dict[str, str], input_path: str, dns_path: str | None = None,
+                  geo_path: str | None = None, input_format: str = "text") -> dict[str, DataFrame]:
+    """Write the report of each command to its folder, its quarantine beside it; the reports as written."""
+    outputs = {command: path.rstrip("/") for command, path in outputs.items()}
+    unknown = [command for command in outputs if command not in COMMANDS]
+    if unknown:
+        raise UsageError(f"unknown command: {unknown[0]!r}")
+    for path in outputs.values():
+        for folder in (path, path + "-quarantine"):
+            if fs.exists(spark, folder):
+                raise OutputExistsError(f"output folder already exists: {folder}")
+    parsed = parsed_lines(spark, input_path, input_format)
+    built = build_reports(outputs, parsed, read_dns_records(spark, dns_path) if dns_path else None,
+                          read_geo_networks(spark, geo_path) if geo_path else None)
+    for command, path in outputs.items():
+        write_report(built[command], path)
+        least = MIN_FIELDS_WITH_STATUS if command == STATUS_COUNT else 1
+        (parsed.filter(F.col("n_fields") < least).select("file", "offset", "line", "n_fields")
+         .write.parquet(path + "-quarantine"))
+    return {command: read_report(spark, path) for command, path in outputs.items()}
 
 
 def run_all_reports(spark: SparkSession, input_path: str, output_path: str, dns_path: str | None,
@@ -104,20 +128,21 @@ def run_all_reports(spark: SparkSession, input_path: str, output_path: str, dns_
     """Write all four reports, each with its quarantine, below a new folder; ``report, key, cnt`` as written."""
     if not (dns_path and geo_path):
         raise UsageError(f"{ALL_REPORTS} needs a DNS snapshot (--dns) and a geo table (--geo)")
+    output_path = output_path.rstrip("/")
     if fs.exists(spark, output_path):
         raise OutputExistsError(f"output folder already exists: {output_path}")
-    written = [run_command(spark, name, input_path, f"{output_path.rstrip('/')}/{name}", dns_path, geo_path, input_format)
-               .select(F.lit(name).alias("report"), "key", "cnt")
-               for name in (STATUS_COUNT, RESOLVE_HOSTNAME_COUNT, COUNTRY_COUNT, IP_HOSTNAME_COUNT)]
-    return reduce(DataFrame.unionByName, written)
+    outputs = {name: f"{output_path}/{name}" for name in (STATUS_COUNT, RESOLVE_HOSTNAME_COUNT, COUNTRY_COUNT, IP_HOSTNAME_COUNT)}
+    written = write_reports(spark, outputs, input_path, dns_path, geo_path, input_format)
+    return reduce(DataFrame.unionByName, [report.select(F.lit(name).alias("report"), "key", "cnt")
+                                          for name, report in written.items()])
 
 
 def report_command_job(spark: SparkSession, tables_dir: str, command: str = IP_HOSTNAME_COUNT) -> DataFrame:
     """Run a report command over a table folder into a fresh output folder."""
     t = Tables(spark, tables_dir)
     output = scratch_dir(spark, "report-" + command)
-    return run_command(spark, command, t.path("access_lines"), output,
-                       dns_path=t.path("dns_records"), geo_path=t.path("geo_networks"), input_format="parquet")
+    return write_reports(spark, {command: output}, t.path("access_lines"), t.path("dns_records"),
+                         t.path("geo_networks"), "parquet")[command]
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -146,7 +171,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         if args.command == ALL_REPORTS:
             run_all_reports(spark, args.input, args.output, args.dns, args.geo, args.format)
         else:
-            run_command(spark, args.command, args.input, args.output, args.dns, args.geo, args.format)
+            write_reports(spark, {args.command: args.output}, args.input, args.dns, args.geo, args.format)
     except UsageError as err:
         print(f"{err}\n{USAGE}", file=sys.stderr)
         return EXIT_USAGE

@@ -57,6 +57,24 @@ def host_dimension(access_lines: DataFrame, dns_records: DataFrame, geo_networks
     return hosts.host_dimension(host_counts(parse.log_parse(access_lines)), dns_records, geo_networks)
 
 
+# ---------------------------------------------------------------- roll-ups of a host dimension
+
+def resolve_report(resolved: DataFrame) -> DataFrame:
+    """HOST_KNOWN and HOST_UNKNOWN requests of per-host counts with an ``address``."""
+    return counts.sum_counts(resolved, F.when(F.col("address").isNull(), F.lit(HOST_UNKNOWN)).otherwise(F.lit(HOST_KNOWN)))
+
+
+def country_report(dim: DataFrame) -> DataFrame:
+    """Located requests per country of a host dimension."""
+    return counts.sum_counts(dim.filter(F.col("outcome") == LOCATED), "country")
+
+
+def combined_report(dim: DataFrame) -> DataFrame:
+    """Countries, KNOWN HOST and UNKNOWN HOST of a host dimension, from one pass with ``explode``."""
+    return counts.sum_counts(dim.select(
+        F.explode(hosts.report_keys_ip_hostname(F.col("outcome"), F.col("country"))).alias("key"), "cnt"))
+
+
 # ---------------------------------------------------------------- the four commands
 
 def status_count(access_lines: DataFrame) -> DataFrame:
@@ -81,15 +99,12 @@ def status_count_strict(access_lines: DataFrame) -> DataFrame:
 
 def resolve_hostname_count(access_lines: DataFrame, dns_records: DataFrame) -> DataFrame:
     """Requests whose host resolves (HOST_KNOWN) or not (HOST_UNKNOWN)."""
-    resolved = resolved_hosts(access_lines, dns_records)
-    key = F.when(F.col("address").isNull(), F.lit(HOST_UNKNOWN)).otherwise(F.lit(HOST_KNOWN))
-    return counts.sum_counts(resolved, key)
+    return resolve_report(resolved_hosts(access_lines, dns_records))
 
 
 def country_count(access_lines: DataFrame, dns_records: DataFrame, geo_networks: DataFrame) -> DataFrame:
     """Located requests per country name."""
-    dim = host_dimension(access_lines, dns_records, geo_networks)
-    return counts.sum_counts(dim.filter(F.col("outcome") == LOCATED), "country")
+    return country_report(host_dimension(access_lines, dns_records, geo_networks))
 
 
 def ip_hostname_count(access_lines: DataFrame, dns_records: DataFrame, geo_networks: DataFrame) -> DataFrame:
@@ -97,12 +112,9 @@ def ip_hostname_count(access_lines: DataFrame, dns_records: DataFrame, geo_netwo
 
     A located request adds to its country and to KNOWN HOST, an unresolved one
     to UNKNOWN HOST; requests to unknown addresses or blocks without a country
-    add nothing.  The keys come from one pass with ``explode``, not a union.
+    add nothing.
     """
-    dim = host_dimension(access_lines, dns_records, geo_networks)
-    keyed = dim.select(F.explode(hosts.report_keys_ip_hostname(F.col("outcome"), F.col("country"))).alias("key"),
-                       "cnt")
-    return counts.sum_counts(keyed)
+    return combined_report(host_dimension(access_lines, dns_records, geo_networks))
 
 
 # ---------------------------------------------------------------- host reports
@@ -254,12 +266,15 @@ def geo_lookup(access_lines: DataFrame, dns_records: DataFrame, geo_networks: Da
 # ---------------------------------------------------------------- line-level outputs
 
 def request_classify(access_lines: DataFrame, dns_records: DataFrame, geo_networks: DataFrame) -> DataFrame:
-    """Every distinct line with its host, address, block, country and outcome."""
-    parsed = parse.log_parse(access_lines)
+    """Every distinct line with its host, address, block, country and outcome.
+
+    The short columns of the parsed log are written once and read for the counts
+    per host and for the lines.
+    """
+    parsed = materialize(parse.log_parse(access_lines).select("file", "offset", "host"))
     dim = hosts.host_dimension(host_counts(parsed), dns_records, geo_networks).select(
         "host", "cnt", "address", "network", "country", "outcome")
-    with_host = parse.lines_with_host(parsed).select("file", "offset", "host")
-    joined = skew.salted_left_join(with_host, dim, "host", "cnt").drop("cnt")
+    joined = skew.salted_left_join(parse.lines_with_host(parsed), dim, "host", "cnt").drop("cnt")
     no_field = parsed.filter(F.col("host").isNull()).select(
         "file", "offset", "host", F.lit(None).cast("string").alias("address"),
         F.lit(None).cast("string").alias("network"), F.lit(None).cast("string").alias("country"),

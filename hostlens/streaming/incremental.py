@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from hostlens.operators import counts, dns, geo, hosts, parse
 from hostlens.operators.materialize import materialize
+from hostlens.plans import reports
 from hostlens.session import scratch_dir
 from hostlens.sources import fs
 from hostlens.sources.tables import Tables
@@ -40,6 +41,18 @@ def _finished(spark: SparkSession, state_dir: str) -> list[int]:
     return sorted(n for n in numbers if fs.exists(spark, f"{state_dir}/v={n}/report/_SUCCESS"))
 
 
+def new_host_counts(access_lines: DataFrame, arrived: DataFrame) -> DataFrame:
+    """``day, host, cnt`` of the lines of new files; ``arrived`` has one row ``file, day`` for each.
+
+    Lines of other files are left out before repeated ones are.  Spark broadcasts
+    the table of new files while it is small, so a daily run shuffles only the new
+    lines, whatever the size of the log.
+    """
+    lines = parse.with_fields(access_lines).select("file", "offset", "host").join(arrived, "file")
+    return (parse.lines_with_host(lines.dropDuplicates(parse.LINE_KEY))
+            .groupBy("day", "host").agg(F.count(F.lit(1)).alias("cnt")))
+
+
 def ip_hostname_count_incremental(spark: SparkSession, access_lines: DataFrame, log_files: DataFrame,
                                   dns_records: DataFrame, geo_networks: DataFrame, state_dir: str) -> DataFrame:
     """Add the files not entered yet, one arrival day at a time; return the stored report."""
@@ -50,8 +63,7 @@ def ip_hostname_count_incremental(spark: SparkSession, access_lines: DataFrame,
         entered = spark.read.parquet(*[f"{state_dir}/v={n}/files" for n in versions])
         arrived = arrived.join(entered, "file", "left_anti")
     arrived = materialize(arrived)
-    lines = parse.lines_with_host(parse.log_parse(access_lines)).select("file", "host")
-    staged = materialize(lines.join(arrived, "file").groupBy("day", "host").agg(F.count(F.lit(1)).alias("cnt")))
+    staged = materialize(new_host_counts(access_lines, arrived))
     primary = dns.primary_addresses(dns_records)
     blocks = geo.geo_blocks(geo_networks)
 
@@ -59,9 +71,7 @@ def ip_hostname_count_incremental(spark: SparkSession, access_lines: DataFrame,
     # One entry for each calendar day.
     for day in sorted(row.day for row in arrived.select("day").distinct().collect()):
         day_hosts = staged.filter(F.col("day") == F.lit(day)).select("host", "cnt")
-        dim = hosts.classify(materialize(hosts.resolve(day_hosts, primary)), blocks)
-        merged = counts.sum_counts(dim.select(
-            F.explode(hosts.report_keys_ip_hostname(F.col("outcome"), F.col("country"))).alias("key"), "cnt"))
+        merged = reports.combined_report(hosts.classify(materialize(hosts.resolve(day_hosts, primary)), blocks))
         if latest is not None:
             merged = counts.report_merge([spark.read.parquet(f"{state_dir}/v={latest}/report"), merged])
         latest = 0 if latest is None else latest + 1

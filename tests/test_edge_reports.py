@@ -149,8 +149,11 @@ def test_command_exit_codes(spark, tables, scratch):
     out = os.path.join(scratch, "out")
     assert command.main(["no-such-command", lines_path, out], spark=spark) == command.EXIT_USAGE
     assert command.main(["status-count", lines_path], spark=spark) == command.EXIT_USAGE
+    # Text is the default; Parquet files are not counted as text.
+    known = ["known-hostname-count", lines_path, out, "--dns", dns_path]
+    assert command.main(known, spark=spark) == command.EXIT_USAGE
     assert not os.path.exists(out)
-    assert command.main(["known-hostname-count", lines_path, out, "--dns", dns_path], spark=spark) == 0
+    assert command.main([*known, "--format", "parquet"], spark=spark) == 0
     assert _as_dict(read_report(spark, out)) == {"HOST_KNOWN": 12, "HOST_UNKNOWN": 3}
     assert command.main(["status-count", lines_path, out], spark=spark) == command.EXIT_FAILED
 
