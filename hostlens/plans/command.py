@@ -13,6 +13,8 @@ file of ``key<TAB>count`` lines ordered by key bytes; the lines that the report
 cannot use go to a Parquet table beside it, ``<output>-quarantine``.  Existing
 folders are refused.  Exit codes: 0 on success, 1 when the job fails, 2 on a
 usage error (nothing is written then).
+
+``--geo`` takes a Parquet table of networks or a binary database, ``*.mmdb``.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from hostlens.operators import counts, dns, hosts, parse
 from hostlens.operators.materialize import materialize, release
 from hostlens.plans import reports
 from hostlens.session import build_session, scratch_dir
-from hostlens.sources import fs
+from hostlens.sources import fs, geo_database
 from hostlens.sources.reports import OutputExistsError, read_report, write_report
 from hostlens.sources.tables import Tables, read_access_lines, read_dns_records, read_geo_networks
 from hostlens.sources.text import log_scan
@@ -76,6 +78,17 @@ def parsed_lines(spark: SparkSession, path: str, input_format: str) -> DataFrame
     return materialize(parsed.select("file", "offset", "host", "status", "n_fields", F.when(unusable, F.col("line")).alias("line")))
 
 
+def geo_table(spark: SparkSession, path: str) -> DataFrame:
+    """``network, country`` from a Parquet table or a binary database file."""
+    if not path.endswith(geo_database.DATABASE_SUFFIX):
+        return read_geo_networks(spark, path)
+    databases = geo_database.read_geo_databases(spark, path)
+    blocks = materialize(geo_database.geo_database_import(databases).select("network", "country"))
+    if blocks.isEmpty():
+        raise ValueError(f"{path} holds no geo database that can be read")
+    return blocks
+
+
 def build_reports(commands: Iterable[str], parsed: DataFrame, dns_records: DataFrame | None = None,
                   geo_networks: DataFrame | None = None) -> dict[str, DataFrame]:
     """The report of each command over parsed lines; those with lookups share one table of hosts."""
@@ -114,7 +127,7 @@ def write_reports(spark: SparkSession, outputs: dict[str, str], input_path: str,
                 raise OutputExistsError(f"output folder already exists: {folder}")
     parsed = parsed_lines(spark, input_path, input_format)
     built = build_reports(outputs, parsed, read_dns_records(spark, dns_path) if dns_path else None,
-                          read_geo_networks(spark, geo_path) if geo_path else None)
+                          geo_table(spark, geo_path) if geo_path else None)
     for command, path in outputs.items():
         write_report(built[command], path)
         least = MIN_FIELDS_WITH_STATUS if command == STATUS_COUNT else 1

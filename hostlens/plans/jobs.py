@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.operators import dns, geo, parse
-from hostlens.plans import files, reports, traffic
+from hostlens.plans import files, geo_releases, reports, traffic
+from hostlens.sources import geo_database
 from hostlens.sources.tables import Tables
 
 
@@ -194,6 +195,25 @@ def geo_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.geo_overlaps(_t(spark, tables_dir).geo_networks)
 
 
+# Binary geo databases.
+
+def geo_database_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geo_database.geo_database_import(_t(spark, tables_dir).geo_databases)
+
+
+def geo_database_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geo_database.database_files(_t(spark, tables_dir).geo_databases)
+
+
+def geo_release_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geo_releases.geo_release_changes(_t(spark, tables_dir).geo_databases)
+
+
+def geo_release_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return geo_releases.geo_release_impact(t.access_lines, t.dns_records, t.geo_databases)
+
+
 # Deliveries.
 
 def file_line_count(spark: SparkSession, tables_dir: str) -> DataFrame:

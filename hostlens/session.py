@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 import uuid
@@ -19,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
 }
 
+_LIBRARY = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 
 def build_session(app_name: str = "hostlens", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -40,9 +43,16 @@ def build_session(app_name: str = "hostlens", master: str | None = None,
 
 
 def apply_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the jobs need on an existing session."""
+    """Set the runtime SQL settings the jobs need on an existing session.
+
+    Python workers on this machine also learn where the library lies, so it need not
+    be installed; those of a cluster get it with ``--py-files``.
+    """
     for key, value in DEFAULT_CONF.items():
         spark.conf.set(key, value)
+    environment = spark.sparkContext.environment
+    if _LIBRARY not in environment.get("PYTHONPATH", "").split(os.pathsep):
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [_LIBRARY, environment.get("PYTHONPATH")]))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -8,6 +8,7 @@ other column at the scan.
 * ``log_files(file, server, log_hour, arrived_at)``: one row per delivery.
 * ``dns_records(name, rtype, value, ord, ttl)``: a raw DNS snapshot.
 * ``geo_networks(network, country)``: CIDR blocks and their country names.
+* ``geo_databases(file, content)``: downloaded binary geo databases.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ ACCESS_LINES = "access_lines"
 LOG_FILES = "log_files"
 DNS_RECORDS = "dns_records"
 GEO_NETWORKS = "geo_networks"
+GEO_DATABASES = "geo_databases"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -75,3 +77,7 @@ class Tables:
     @property
     def geo_networks(self) -> DataFrame:
         return read_geo_networks(self.spark, self.path(GEO_NETWORKS))
+
+    @property
+    def geo_databases(self) -> DataFrame:
+        return self.spark.read.parquet(self.path(GEO_DATABASES)).select(F.col("file").cast("string"), F.col("content").cast("binary"))
