@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.llm import (byte_bpe, decontaminate, html_text, near_duplicates, quality, top_k, toxicity,
-                          url_filter)
+from hostlens.llm import (byte_bpe, decontaminate, html_text, lexical_search, near_duplicates, quality, top_k,
+                          toxicity, url_filter)
 from hostlens.llm.learning import is_held_out
 from hostlens.session import apply_conf
 from hostlens.sources.tables import table_path
@@ -31,6 +31,9 @@ URL_RULES = [url_filter.Rule(url_filter.ALLOW, "com/"), url_filter.Rule(url_filt
 #: Vectors whose id is a multiple of the first number ask for so many nearest ones.
 QUERY_EVERY, NEAREST = 50, 5
 
+#: Documents found for each benchmark item.
+RANKED = 10
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     apply_conf(spark)
@@ -96,3 +99,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``doc_id, class_id``: every document's group of near-duplicates, named by its smallest id."""
     return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``item_id, rank, doc_id, score``: the documents that match each benchmark item best."""
+    return lexical_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), RANKED)
