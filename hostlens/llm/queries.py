@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.llm import (byte_bpe, decontaminate, html_text, lexical_search, near_duplicates, quality, top_k,
-                          toxicity, url_filter)
+from hostlens.llm import (byte_bpe, decontaminate, html_text, lexical_search, near_duplicates, quality,
+                          secret_scan, top_k, toxicity, url_filter)
 from hostlens.llm.learning import is_held_out
 from hostlens.session import apply_conf
 from hostlens.sources.tables import table_path
@@ -104,3 +104,15 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``item_id, rank, doc_id, score``: the documents that match each benchmark item best."""
     return lexical_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), RANKED)
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, n_assign, n_access, n_hex, base_sha256, spans``: the secrets of every document, as ``kind:start:end``."""
+    documents = table(spark, tables_dir, "documents")
+    found = documents.select("doc_id", secret_scan.secrets("text", secret_scan.train(documents)).alias("found"))
+    number = lambda kind: F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    text = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(
+        ":", span["kind"], span["start"].cast("string"), span["end"].cast("string"))), ",")
+    return found.select("doc_id", *map(number, secret_scan.PATTERNS),
+                        F.sha2(text(F.filter("found", lambda span: span["kind"] != secret_scan.MODEL)), 256).alias("base_sha256"),
+                        text(F.col("found")).alias("spans"))
