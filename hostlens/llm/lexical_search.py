@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from hostlens.operators.materialize import materialize
 
-SLICE_TERMS = 20_000
+SLICE_TERMS = 50_000
 
 #: Documents scored together, and bytes of one text whose terms are held at once.
 BLOCK = 128
