@@ -8,11 +8,13 @@ costs an earlier stage.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.llm import byte_bpe, decontaminate, near_duplicates, quality, queries, toxicity
-from hostlens.operators.materialize import materialize
+from hostlens.operators.materialize import settle
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +63,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tokens of the documents that pass every stage."""
     docs = queries.table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = settle(spark, partial(stage, spark, docs, sf_dir))
     return docs

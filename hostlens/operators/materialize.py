@@ -8,12 +8,15 @@ RDD checkpoint: it is written in one pass, is compressed, and carries file
 sizes the adaptive planner uses to choose joins.
 
 A DataFrame built on such a table reads it when an action runs, so the files
-must outlive the plan.  ``release`` deletes those of a session once its
-results are written; the commands call it at their end.
+must outlive the plan.  ``settle`` writes the result of several steps and deletes
+the tables that they wrote on the way.  ``release`` deletes all those of a session
+once its results are written; the commands call it at their end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.session import scratch_dir
@@ -31,6 +34,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def settle(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """The DataFrame that ``build`` returns, as a written table, without the tables that ``build`` wrote."""
+    written = _written.setdefault(spark.sparkContext.applicationId, [])
+    before = len(written)
+    result = materialize(build())
+    for path in written[before:-1]:
+        fs.delete_tree(spark, path)
+    del written[before:-1]
+    return result
+
+
 def release(spark: SparkSession) -> None:
     """Delete every table ``materialize`` wrote in this session; results built on them become unreadable."""
     for path in _written.pop(spark.sparkContext.applicationId, []):

@@ -12,12 +12,14 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC for day boundaries, adaptive execution for
 # runtime re-planning (partition coalescing, skew splitting, broadcast
 # conversion of small join sides), and binary string order for report keys.
+# Python workers get a thousand rows at a time, as a row may hold a long text.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 _LIBRARY = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
