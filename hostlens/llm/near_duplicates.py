@@ -19,7 +19,8 @@ still holds several classes, its texts meet again by their rarest shingles: two
 similar texts share one so early in both that few unlike ones do.  Each is paired
 with one text for each shingle, another for most, and what is of different classes
 even then with each other, so no link between classes is lost and no large class is
-paired within itself.  Pairs are checked on their whole bags before they count as links.
+paired within itself.  Pairs are checked on their whole bags before they count as links;
+the bags of texts that share no bucket with another are not read again.
 
 *Classes.*  A document with several links hands all but the smallest on to the
 documents they lead to, until every document has one link; these are then
@@ -42,7 +43,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.operators.materialize import materialize
+from hostlens.operators.materialize import materialize, settle
 
 SHINGLE = 5
 SIMILAR = 0.8
@@ -145,25 +146,30 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return rows.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
-def _links_to_first(texts: DataFrame) -> DataFrame:
+def _members(texts: DataFrame) -> DataFrame:
+    return texts.select("doc_id", "n_cells", F.posexplode("bands").alias("band", "bucket"))
+
+
+def _buckets(texts: DataFrame) -> DataFrame:
+    """``band, bucket, first`` of the buckets that hold several texts."""
+    return (_members(texts).groupBy("band", "bucket")
+            .agg(F.min(F.struct("doc_id", "n_cells")).alias("first"), F.count("*").alias("texts"))
+            .filter("texts > 1").select("band", "bucket", "first"))
+
+
+def _links_to_first(members: DataFrame, bags: DataFrame) -> DataFrame:
     """Links to the smallest id of each bucket."""
-    members = texts.select("doc_id", "n_cells", F.posexplode("bands").alias("band", "bucket"))
-    buckets = materialize(members.groupBy("band", "bucket")
-                          .agg(F.min(F.struct("doc_id", "n_cells")).alias("first"), F.count("*").alias("texts"))
-                          .filter("texts > 1").select("band", "bucket", "first"))
     sizes = F.least("n_cells", "first.n_cells") / F.greatest("n_cells", "first.n_cells")
-    return _similar(members.join(buckets, ["band", "bucket"])
-                    .filter((F.col("doc_id") != F.col("first.doc_id")) & (sizes >= SIMILAR))
-                    .select("doc_id", F.col("first.doc_id").alias("to_id")), texts)
+    return _similar(members.filter((F.col("doc_id") != F.col("first.doc_id")) & (sizes >= SIMILAR))
+                    .select("doc_id", F.col("first.doc_id").alias("to_id")), bags)
 
 
-def _undecided(texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """``doc_id, n_cells, cells`` of the texts in buckets that hold several classes."""
-    members = materialize(_with_class(texts.select("doc_id", F.posexplode("bands").alias("band", "bucket")), classes))
-    mixed = materialize(members.groupBy("band", "bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+def _undecided(members: DataFrame, bags: DataFrame, classes: DataFrame) -> DataFrame:
+    """The bags of the texts in buckets that hold several classes."""
+    placed = materialize(_with_class(members.select("doc_id", "band", "bucket"), classes))
+    mixed = materialize(placed.groupBy("band", "bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
                         .filter("low < high").select("band", "bucket"))
-    return texts.select("doc_id", "n_cells", "cells").join(
-        materialize(members.join(mixed, ["band", "bucket"]).select("doc_id").distinct()), "doc_id")
+    return bags.join(materialize(placed.join(mixed, ["band", "bucket"]).select("doc_id").distinct()), "doc_id")
 
 
 def _rarest(texts: DataFrame) -> DataFrame:
@@ -222,19 +228,21 @@ def _links_between_classes(rare: DataFrame, classes: DataFrame, texts: DataFrame
     return _similar(pairs[0].union(pairs[1]), texts)
 
 
-def links(texts: DataFrame) -> DataFrame:
-    """``doc_id, to_id`` of similar texts, ``to_id`` the smaller; ``texts`` are signatures of different texts.
+def links(members: DataFrame, bags: DataFrame) -> DataFrame:
+    """``doc_id, to_id`` of similar texts, ``to_id`` the smaller.
 
-    They lead from each text to all that share a bucket with it and are similar, directly or through others.
+    They lead from each text to all that share a bucket with it and are similar, directly
+    or through others.  ``members`` are the texts of each bucket with several, ``bags``
+    the shingles of these texts.
     """
-    found = materialize(_links_to_first(texts))
+    found = materialize(_links_to_first(members, bags))
     classes = follow(found)
-    rare = materialize(_rarest(_undecided(texts, classes)))
-    more = materialize(_links_by_shingle(rare, classes, texts))
+    rare = materialize(_rarest(_undecided(members, bags, classes)))
+    more = materialize(_links_by_shingle(rare, classes, bags))
     if not more.isEmpty():
         found = found.union(more)
         classes = follow(found)
-    return found.union(_links_between_classes(rare, classes, texts)).distinct()
+    return found.union(_links_between_classes(rare, classes, bags)).distinct()
 
 
 def follow(found: DataFrame) -> DataFrame:
@@ -256,24 +264,32 @@ def follow(found: DataFrame) -> DataFrame:
         classes = step.select("doc_id", F.coalesce("next_id", "class_id").alias("class_id"))
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """``doc_id, class_id`` for every document."""
+def _classes(documents: DataFrame) -> DataFrame:
     signed = materialize(signatures(documents))
-    first = materialize(signed.filter("words IS NOT NULL AND doc_id IS NOT NULL").groupBy("words")
-                        .agg(F.min("doc_id").alias("first_id")))
-    # Joined on the id as well, so that copies of a text stay out; equal rows of one id stay one.
-    texts = materialize(signed.join(first, (signed["doc_id"] == first["first_id"]) & (signed["words"] == first["words"]))
-                        .select("doc_id", "n_cells", "bands", "cells").dropDuplicates(["doc_id"]))
-    linked = follow(links(texts)).select(F.col("doc_id").alias("first_id"), "class_id")
-    of_text = materialize(first.join(linked, "first_id", "left")
-                          .select("words", F.coalesce("class_id", "first_id").alias("class_id")))
+    # Equal words have equal bands, so the least row of a text is that of its smallest id.
+    texts = materialize(signed.filter("words IS NOT NULL AND doc_id IS NOT NULL").groupBy("words")
+                        .agg(F.min(F.struct("doc_id", "n_cells", "bands")).alias("first")).select("words", "first.*"))
+    buckets = materialize(_buckets(texts))
+    members = materialize(_members(texts).join(buckets, ["band", "bucket"]))
+    # Few texts share a bucket with another; only their bags are ever moved.
+    close = materialize(texts.select("doc_id", "words").join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    bags = materialize(signed.select("doc_id", "words", "n_cells", "cells").join(close, ["doc_id", "words"], "left_semi")
+                       .drop("words").dropDuplicates(["doc_id"]))
+    linked = follow(links(members, bags)).select("doc_id", "class_id")
+    of_text = materialize(texts.select("doc_id", "words").join(linked, "doc_id", "left")
+                          .select("words", F.coalesce("class_id", "doc_id").alias("class_id")))
     return (signed.select("doc_id", "words").join(of_text, "words", "left")
             .select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("class_id")))
 
 
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """``doc_id, class_id`` for every document."""
+    return settle(documents.sparkSession, lambda: _classes(documents))
+
+
 def keep_one(documents: DataFrame) -> DataFrame:
     """The documents, with all their columns, without those whose class has a smaller id; equal rows of one id stay one."""
-    classes = materialize(near_duplicates(documents))
+    classes = near_duplicates(documents)
     dropped = classes.filter("class_id < doc_id").select(F.col("doc_id").alias("__id")).distinct()
     kept = documents.join(dropped, documents["doc_id"] == F.col("__id"), "left_anti")
     repeated = classes.groupBy(F.col("doc_id").alias("__id")).agg(F.count("*").alias("__rows")).filter("__rows > 1")
