@@ -18,10 +18,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hostlens.session import scratch_dir
 from hostlens.sources import fs
 
+#: Rows of ids that are sent to every executor, some 50 MB; beside a table of long texts this saves its shuffle.
+BROADCAST_ROWS = 2_000_000
+
 _written: dict[str, list[str]] = {}
 
 
@@ -34,6 +38,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(table: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A written table of ids, marked for broadcast if it has at most so many rows; Spark shuffles it otherwise."""
+    return F.broadcast(table) if table.count() <= most_rows else table
+
+
 def settle(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """The DataFrame that ``build`` returns, as a written table, without the tables that ``build`` wrote."""
     written = _written.setdefault(spark.sparkContext.applicationId, [])
