@@ -25,6 +25,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hostlens.operators.materialize import broadcast_if_small, materialize
+
 WINDOW = 10
 BROADCAST_WORDS = 2_000_000
 
@@ -140,7 +142,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with all their columns, that hold no window of the benchmark."""
-    leaks = (contamination(documents.select("doc_id", "text"), benchmark).filter("n_hit > 0")
-             .select(F.col("doc_id").alias("__leak_id"), F.col("text_hash").alias("__leak_hash")))
-    return documents.join(leaks, documents["doc_id"].eqNullSafe(F.col("__leak_id"))
+    leaks = materialize(contamination(documents.select("doc_id", "text"), benchmark).filter("n_hit > 0")
+                        .select(F.col("doc_id").alias("__leak_id"), F.col("text_hash").alias("__leak_hash")))
+    return documents.join(broadcast_if_small(leaks), documents["doc_id"].eqNullSafe(F.col("__leak_id"))
                           & (F.xxhash64(documents["text"]) == F.col("__leak_hash")), "left_anti")

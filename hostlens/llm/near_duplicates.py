@@ -43,7 +43,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.operators.materialize import materialize, settle
+from hostlens.operators.materialize import broadcast_if_small, materialize, settle
 
 SHINGLE = 5
 SIMILAR = 0.8
@@ -272,9 +272,11 @@ def _classes(documents: DataFrame) -> DataFrame:
     buckets = materialize(_buckets(texts))
     members = materialize(_members(texts).join(buckets, ["band", "bucket"]))
     # Few texts share a bucket with another; only their bags are ever moved.
-    close = materialize(texts.select("doc_id", "words").join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-    bags = materialize(signed.select("doc_id", "words", "n_cells", "cells").join(close, ["doc_id", "words"], "left_semi")
-                       .drop("words").dropDuplicates(["doc_id"]))
+    close = broadcast_if_small(materialize(members.select("doc_id").distinct()))
+    bags = materialize(signed.select("doc_id", "words", "n_cells", "cells").join(close, "doc_id", "left_semi"))
+    # An id may have several texts, or the same one again.
+    if bags.count() > bags.select("doc_id").distinct().count():
+        bags = materialize(bags.join(texts.select("doc_id", "words"), ["doc_id", "words"], "left_semi").dropDuplicates(["doc_id"]))
     linked = follow(links(members, bags)).select("doc_id", "class_id")
     of_text = materialize(texts.select("doc_id", "words").join(linked, "doc_id", "left")
                           .select("words", F.coalesce("class_id", "doc_id").alias("class_id")))
@@ -290,8 +292,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 def keep_one(documents: DataFrame) -> DataFrame:
     """The documents, with all their columns, without those whose class has a smaller id; equal rows of one id stay one."""
     classes = near_duplicates(documents)
-    dropped = classes.filter("class_id < doc_id").select(F.col("doc_id").alias("__id")).distinct()
-    kept = documents.join(dropped, documents["doc_id"] == F.col("__id"), "left_anti")
+    dropped = materialize(classes.filter("class_id < doc_id").select(F.col("doc_id").alias("__id")).distinct())
+    kept = documents.join(broadcast_if_small(dropped), documents["doc_id"] == F.col("__id"), "left_anti")
     repeated = classes.groupBy(F.col("doc_id").alias("__id")).agg(F.count("*").alias("__rows")).filter("__rows > 1")
     repeated = materialize(repeated.filter("__id IS NOT NULL").select("__id"))
     if repeated.isEmpty():
