@@ -10,7 +10,7 @@ among equals, which is the lowest-rank merge order of the vocabulary.
 
 The split pattern cuts a text into pre-tokens and no merge crosses a cut.  Nor
 does any pre-token reach from a character into a space after it, so texts are
-first cut there, and a worker remembers the ids of up to ``KNOWN`` such chunks.
+first cut there, and a worker remembers the ids of such chunks, up to ``KNOWN`` bytes.
 The pre-tokens of the new chunks of ``TOGETHER`` texts go to sentencepiece in one
 string, joined by a character that no piece holds.  Decoding looks every id up in
 the inverse of the vocabulary and joins the bytes.
@@ -37,8 +37,11 @@ from pyspark.sql import functions as F
 #: The split pattern of the vocabulary's pre-tokens.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Chunks whose ids a worker remembers, and texts encoded together.
-KNOWN = 200_000
+#: Bytes of chunks and their ids that a worker remembers, and texts encoded together.
+KNOWN = 32 << 20
+#: What a remembered chunk takes besides its characters.
+CHUNK_BYTES = 150
+
 TOGETHER = 100
 
 #: Every byte as a character that is neither white space nor a mark of sentencepiece.
@@ -92,6 +95,7 @@ class ByteBpe:
         self.split = regex.compile(SPLIT)
         self.pre_tokens = self.split.findall
         self._known: dict[str, bytes] = {"": b""}
+        self._known_bytes = 0
 
     def _merged(self, pre_tokens: list[str]) -> np.ndarray:
         """Ids of the pre-tokens, with an id beyond the vocabulary at every cut between two."""
@@ -114,14 +118,14 @@ class ByteBpe:
         ends = (ends[np.cumsum([len(own) for own in parts]) - 1] * 4).tolist()
         ids = merged[is_id].tobytes()
         self._known.update(zip(chunks, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+        self._known_bytes += CHUNK_BYTES * len(chunks) + len(ids) + 4 * sum(map(len, chunks))
 
     def _encoded(self, texts: list[str | None]) -> Iterator[tuple[list[str], list[bytes]]]:
         """The chunks of each text and their ids, four bytes each."""
         for at in range(0, len(texts), TOGETHER):
             cut = [self._chunks(text) if text else [] for text in texts[at:at + TOGETHER]]
-            if len(self._known) > KNOWN:
-                self._known.clear()
-                self._known[""] = b""
+            if self._known_bytes > KNOWN:
+                self._known, self._known_bytes = {"": b""}, 0
             if new := [chunk for chunk in set(chain.from_iterable(cut)) if chunk not in self._known]:
                 self._learn(new)
             for chunks in cut:

@@ -133,6 +133,19 @@ def count(text: Column | str, rank_file: bytes) -> Column:
     return trees.asNondeterministic()(text)
 
 
+def count_through(text: Column | str, edits: Column | str, rank_file: bytes) -> Column:
+    """``before``, the tokens of a text, and ``after`` the edits as ``COUNTED``; its tree is built and edited in one pass."""
+    @F.arrow_udf(f"struct<before:bigint,after:{COUNTED}>")
+    def counted(texts: pa.Array, changes: pa.Array) -> pa.Array:
+        bpe, rows, texts = shared(rank_file), [], texts.to_pylist()
+        for text, own, change in zip(texts, bpe.counted(texts), changes):
+            tree = build(*own)
+            rows.append({"before": tree[-1]["tokens"][0], "after": _edited(bpe, text or "", tree, change.as_py() or [])})
+        return pa.array(rows, pa.struct([("before", pa.int64()), ("after", _ARROW_COUNTED)]))
+
+    return counted(text, edits)
+
+
 def total(tree: Column | str) -> Column:
     """The number of tokens at the root of a tree."""
     return F.element_at(F.element_at(tree, -1)["tokens"], 1).cast("bigint")

@@ -56,6 +56,9 @@ def test_counts_follow_edits(spark, ranks, texts):
     after = table.select("expected", token_counts.recount("text", "tree", "edits", ranks).alias("after"))
     assert after.filter("after.n_tokens <> expected OR after.refused <> 2").count() == 0
     assert after.select(token_counts.total(F.col("after.tree")) == F.col("expected")).distinct().count() == 1
+    together = table.select(token_counts.count_through("text", "edits", ranks).alias("own"), token_counts.total(F.col("tree")).alias("before"),
+                            token_counts.recount("text", "tree", "edits", ranks).alias("after"))
+    assert together.filter("own.before = before AND own.after = after").count() == table.count()
 
 
 def test_edits_encode_only_their_surroundings(ranks):
@@ -65,3 +68,13 @@ def test_edits_encode_only_their_surroundings(ranks):
     edited, encoded = token_counts.edit(model, text, tree, 200_000, 5, "other")
     assert tree[-1]["tokens"][0] == len(next(model.encode([edited])))
     assert encoded < 1000
+
+
+def test_texts_without_spaces_are_not_kept(ranks, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "KNOWN", 1 << 20)
+    bpe = byte_bpe.ByteBpe(ranks)
+    texts = [f"{n}" + "\u6587\u5b57" * 2000 for n in range(1200)]
+    sizes = [len(ids) for ids in bpe.encode(texts)]
+    assert len(sizes) == 1200 and min(sizes) > 2000
+    # What is left is one group of texts encoded together, at most, beyond the bound.
+    assert sum(map(len, bpe._known.values())) < (1 << 20) + byte_bpe.TOGETHER * max(sizes) * 4
