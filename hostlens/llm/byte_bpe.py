@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bytes of chunks and their ids that a worker remembers, and texts encoded together.
-KNOWN = 32 << 20
+KNOWN = 96 << 20
 #: What a remembered chunk takes besides its characters.
 CHUNK_BYTES = 150
 

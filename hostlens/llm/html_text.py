@@ -29,14 +29,19 @@ from pyspark.sql import functions as F
 WINDOW = 3
 SURGE = 80
 
-_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|svg|iframe|object|textarea|select)"
+# A page may leave out where its head ends, so the parts of the head are named; an empty svg closes itself.
+_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<(script|style|noscript|template|title|svg|iframe|object|textarea|select)"
                      r"\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"<]*"|'[^'<]*')*+>|[^>]*(?:>|\Z))|<[!?][^>]*(?:>|\Z)""")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_ASIDE_NAME = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
-    r"footer|header|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sidebar|social|"
-    r"sponsor\w*|subscribe|widget)(?:$|[^a-z])", re.I)
+_ASIDE_WORDS = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
+                r"footer|header|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sidebar|social|"
+                r"sponsor\w*|subscribe|widget)")
+_ASIDE_NAME = re.compile(f"(?:^|[^a-z]){_ASIDE_WORDS}(?:$|[^a-z])", re.I)
+#: Within an article only whole names count, with words for a part of a page: "social-links", but not "social-policy".
+_ASIDE_IN_ARTICLE = re.compile(
+    rf"""(?:^|[\s"'])(?!header){_ASIDE_WORDS}(?:[-_]+(?:{_ASIDE_WORDS}|area|bar|block|box|buttons?|container|form|icons?|inner|"""
+    r"""items?|links?|list|posts?|section|slot|stories|wrap|wrapper|\d+))*(?:$|[\s"'])""", re.I)
 
 _ASIDE = frozenset("nav header footer aside form button menu dialog".split())
 _ARTICLE = frozenset(("article", "main"))
@@ -84,7 +89,9 @@ def lines(html: str, around: bool = False) -> list[tuple[str, bool, bool, bool]]
             article = max(0, article - 1)
         elif not closing:
             whole = name in ("html", "body") or name in _ARTICLE and not article
-            by_name = name in _LINE and not whole and any(map(_ASIDE_NAME.search, _NAMED.findall(tag[3])))
+            is_aside = _ASIDE_IN_ARTICLE if article else _ASIDE_NAME
+            titles = article and name in _HEADING
+            by_name = name in _LINE and not whole and not titles and any(map(is_aside.search, _NAMED.findall(tag[3])))
             by_element = name in _ASIDE and not (article and name == "header")
             if by_name or by_element:
                 aside, depth, named = name, 1, not by_element

@@ -38,6 +38,19 @@ def test_names_of_whole_pages_and_short_lines():
     assert html_text.main_text(page) == f"A\nBy B\n{long}\nC\nSo.\n{'d' * 20}\ne\n{long}"
 
 
+def test_articles_stay_whole():
+    """Pages that leave out tags, or name parts of the article like asides; made up for the test."""
+    long = "A sentence of the article that is long enough for the text to surge in the windows over the lines here."
+    pages = {f"<html><head><title>Title</title><meta charset=utf-8><body><p>{long}<p>{long}": [long, long],
+             f'<article><svg viewBox="0 0 9 9"/><p>{long}</p></article>': [long],
+             f'<article><div class="entry-header"><h1>Head</h1></div><p>{long}</p></article>': ["Head", long],
+             f'<article><div class="article-header">By us</div><div id="social-policy"><p>{long}</p></div></article>': ["By us", long],
+             f'<article><div class="social-links">Like</div><div class="related">More</div><h2 class="notice">Note</h2><p>{long}</p></article>':
+                 ["Note", long]}
+    for html, text in pages.items():
+        assert html_text.main_text(html).split("\n") == text, html
+
+
 def test_address_rules(spark):
     rules = [url_filter.Rule("allow", "com/"), url_filter.Rule("block", "ex.com/en/"), url_filter.Rule("allow", "w.ex.com/en/")]
     expected = {"http://Ex.com/en/1?x#y": ("ex.com", "/en/1", "ex.com/en/", "block"),
@@ -73,6 +86,8 @@ def test_nearest_vectors(spark, monkeypatch, size):
     monkeypatch.setattr(top_k, "QUERIES", 30)
     draw = random.Random(6)
     vectors = {i: [draw.choice([-0.5, -0.1, 0.0, 0.2, 0.7]) for _ in range(6)] for i in range(size)}
+    # Two large vectors: one asks, and both are among the others.
+    vectors |= {i: [2.0 ** 21 + i, -0.5, 0.2, -(2.0 ** 22), 0.7, 0.1] for i in (0, 2)}
     rows = [*vectors.items(), (-10, None), (-20, [None] * 6), (-30, [math.nan] * 6), (-40, [math.inf] * 6), (None, [0.1] * 6)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     scaled = {r.vec_id: r.v for r in table.filter("vec_id >= 0").selectExpr(
@@ -83,3 +98,10 @@ def test_nearest_vectors(spark, monkeypatch, size):
         expected |= {(query, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:5], 1)}
     found = top_k.top_k(table, F.pmod("vec_id", F.lit(10)) == 0, 5).collect()
     assert {tuple(row) for row in found} == expected and len(found) == len(expected)
+
+
+def test_empty_and_huge_vectors(spark):
+    table = spark.createDataFrame([(0, []), (1, []), (2, [1e300]), (3, [-1e300]), (4, [1.0])], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_k.top_k(table, F.col("vec_id") % 2 == 0, 3).collect()}
+    assert found == {(0, 1): (1, 0), (2, 1): (4, (1 << 63) - 1), (2, 2): (3, -(1 << 63)),
+                     (4, 1): (2, (1 << 63) - 1), (4, 2): (3, -(1 << 63))}
