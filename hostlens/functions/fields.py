@@ -19,9 +19,13 @@ BYTE_ORDER_MARK = "﻿"
 # Fields of a well-formed line: 0 host, 1 ident, 2 time, 3 method, 4 path,
 # 5 HTTP status, 6 bytes; combined-format servers add 7 referer, 8 user agent.
 HOST_FIELD = 0
+METHOD_FIELD = 3
 PATH_FIELD = 4
 STATUS_FIELD = 5
+BYTES_FIELD = 6
 REFERER_FIELD = 7
+#: A response size; anything else in its field is none.
+SIZE = r"^[0-9]{1,12}\z"
 MIN_FIELDS_WITH_STATUS = STATUS_FIELD + 1
 
 

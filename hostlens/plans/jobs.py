@@ -8,10 +8,14 @@ tables when they are called.
 
 from __future__ import annotations
 
+import os
+from secrets import token_bytes
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.operators import dns, geo, parse
-from hostlens.plans import files, geo_releases, reports, traffic
+from hostlens.operators.materialize import materialize
+from hostlens.plans import clients, files, geo_releases, reports, traffic
 from hostlens.sources import geo_database
 from hostlens.sources.tables import Tables
 
@@ -167,6 +171,28 @@ def missing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.missing_pages(_t(spark, tables_dir).access_lines)
 
 
+def response_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.response_size_quantiles(_t(spark, tables_dir).access_lines)
+
+
+# Clients over time and under other names.
+
+def clients_in_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clients.clients_in_period(materialize(clients.hourly_clients(_t(spark, tables_dir).access_lines)))
+
+
+def name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return clients.name_groups(t.access_lines, t.dns_records)
+
+
+def shareable_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The copy, written as a table; its key is that of HOSTLENS_SECRET, or a new one that is not kept."""
+    t = _t(spark, tables_dir)
+    secret = os.environ.get("HOSTLENS_SECRET", "").encode() or token_bytes(32)
+    return materialize(clients.shareable_requests(t.access_lines, t.dns_records, t.geo_networks, secret))
+
+
 # DNS snapshot.
 
 def dns_primary_address(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What clients did: their visits, and the pages they asked for in vain."""
+"""What clients did: their visits, the pages they asked for in vain, and how much they were sent."""
 
 from __future__ import annotations
 
@@ -14,6 +14,10 @@ VISIT_GAP = 1800
 
 NOT_FOUND = "404"
 
+#: Shares of the responses whose sizes are reported, and the inverse of the allowed error.
+SIZE_SHARES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+SIZE_ACCURACY = 1000
+
 
 def client_visits(access_lines: DataFrame, dns_records: DataFrame, geo_networks: DataFrame) -> DataFrame:
     """``host_key, started_at, ended_at, requests, country``: one row per visit of a client host.
@@ -71,3 +75,19 @@ def missing_pages(access_lines: DataFrame) -> DataFrame:
     return (values.groupBy("page")
             .agg(F.sum(F.when(F.col("is_host"), F.col("cnt"))).cast("bigint").alias("cnt"),
                  F.count_if("is_host").alias("hosts"), most["value"].alias("referer")))
+
+
+def response_size_quantiles(access_lines: DataFrame) -> DataFrame:
+    """``page, responses, bytes, p50, p95, p99``: how much was sent for each page, and how large its responses are.
+
+    Lines without a size are left out.  Sizes are summarised in quantile sketches, which
+    merge before the shuffle, so a page with very many responses is one row per task; a
+    size is off by at most a thousandth of the page's responses.
+    """
+    field = lambda index: fields.field(F.col("line"), index, F.col("n_fields"))
+    sizes = (parse.with_fields(access_lines).filter(field(fields.BYTES_FIELD).rlike(fields.SIZE))
+             .select("file", "offset", F.substring_index(field(fields.PATH_FIELD), "?", 1).alias("page"),
+                     field(fields.BYTES_FIELD).cast("bigint").alias("size")).dropDuplicates(parse.LINE_KEY))
+    found = F.percentile_approx("size", list(SIZE_SHARES.values()), SIZE_ACCURACY)
+    return (sizes.groupBy("page").agg(F.count("*").alias("responses"), F.sum("size").alias("bytes"), found.alias("found"))
+            .select("page", "responses", "bytes", *[F.get("found", F.lit(at)).alias(name) for at, name in enumerate(SIZE_SHARES)]))
