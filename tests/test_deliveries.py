@@ -49,6 +49,18 @@ def test_incremental_takes_in_files_that_arrive_between_runs(spark, tables, scra
     assert run("/a", "/b", "/c") == {"Here": 3, "KNOWN HOST": 3, "UNKNOWN HOST": 2}
 
 
+def test_only_new_lines_are_shuffled(spark, tables, scratch):
+    """Lines of other files are gone before the first exchange of the plan."""
+    lines, _, _, _ = tables
+    lines.write.parquet(f"{scratch}/lines")
+    spark.createDataFrame([("/b", HOUR.date())], "file string, day date").write.parquet(f"{scratch}/arrived")
+    new = incremental.new_host_counts(spark.read.parquet(f"{scratch}/lines"), spark.read.parquet(f"{scratch}/arrived"))
+    assert {(r.host, r.cnt) for r in new.collect()} == {("10.0.0.1", 1), ("only", 1)}
+    plan = new._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Aggregate") < plan.index("BroadcastHashJoin")  # read from the result down to the scans
+    assert "SortMergeJoin" not in plan
+
+
 def test_unfinished_version_is_written_again(spark, tables, scratch):
     lines, log_files, dns, geo = tables
     state = (spark, lines, log_files, dns, geo, scratch)
