@@ -9,7 +9,9 @@ The scan hashes few windows.  Of any ``m`` neighbouring words, one run of
 ``k = ceil(m / 2)`` starts at a place divisible by ``m - k + 1``, so a document
 is probed at these places only, against the hashed runs of the benchmark, which
 are broadcast.  Around every probe that meets one, the windows are compared as
-text.  No occurrence is missed and none is reported by a hash alone.
+text.  No occurrence is missed and none is reported by a hash alone.  Texts are
+scanned in pieces of ``PIECE`` words that overlap by a window less one word, so
+the time grows with the length of a text and not faster.
 
 The broadcast is bounded: a benchmark of more than ``BROADCAST_WORDS`` words is
 applied in several passes over slices of its items.
@@ -28,9 +30,11 @@ from pyspark.sql import functions as F
 from hostlens.operators.materialize import broadcast_if_small, materialize
 
 WINDOW = 10
+PIECE = 128
 BROADCAST_WORDS = 2_000_000
 
-_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_OUTSIDE_WORDS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_BETWEEN_WORDS = f"[{_OUTSIDE_WORDS}]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -39,6 +43,28 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), _BETWEEN_WORDS), "")
 
 
+def _first_words(most: int) -> str:
+    """Pattern of up to so many words and what stands between them; it never steps back, however long a word is."""
+    return f"(?:[^{_OUTSIDE_WORDS}]++[{_OUTSIDE_WORDS}]*+){{1,{most}}}+"
+
+
+def _pieces(documents: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, n_words, before, words``: texts in overlapping pieces, ``before`` being the words ahead of one.
+
+    A text without words is one piece without words.
+    """
+    following = lambda at: F.regexp_extract(F.get("runs", at + 1), _first_words(WINDOW - 1), 0)
+    return (documents.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                             F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_first_words(PIECE)), F.lit(0)).alias("runs"))
+            .select("doc_id", "text_hash", "runs",
+                    (F.greatest(F.size("runs") - 1, F.lit(0)) * PIECE
+                     + F.size(words(F.get("runs", F.size("runs") - 1)))).alias("n_words"))
+            .select("doc_id", "text_hash", "n_words", F.posexplode_outer(
+                F.transform("runs", lambda run, at: F.concat(run, F.coalesce(following(at), F.lit(""))))).alias("at", "piece"))
+            .select("doc_id", "text_hash", "n_words", (F.coalesce("at", F.lit(0)) * PIECE).alias("before"),
+                    words("piece").alias("words")))
+
+
 def _run(of: Column, start: Column, length: Column | int) -> Column:
     return F.array_join(F.slice(of, start, length), " ")
 
@@ -82,11 +108,11 @@ def _hits(documents: DataFrame, windows: DataFrame, lengths: list[int]) -> DataF
                          F.explode(_starts(F.col("length"), F.col("half"))).alias("at"))
             .select("__length", _probe(_run(F.col("words"), F.col("at"), F.col("half"))).alias("__probe"))
             .distinct())
-    # Place 0 keeps the document itself.
-    places = [_places(F.col("n_words"), length) for length in lengths]
-    probes = (documents.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words"))
-              .withColumn("n_words", F.size("words"))
-              .withColumn("place", F.explode(F.concat(F.array(F.lit(0)), *places)))
+    # Place 0 of the first piece keeps the document itself.
+    document = F.when(F.col("before") == 0, F.array(F.lit(0))).otherwise(F.array().cast("array<int>"))
+    places = [_places(F.col("n"), length) for length in lengths]
+    probes = (_pieces(documents).withColumn("n", F.size("words"))
+              .withColumn("place", F.explode(F.concat(document, *places)))
               .withColumn("length", F.col("place") % 16).withColumn("at", F.floor(F.col("place") / 16).cast("int"))
               .withColumn("probe", F.when(F.col("at") > 0, _probe(
                   _run(F.col("words"), F.col("at"), _half(F.col("length")))))))
@@ -94,17 +120,19 @@ def _hits(documents: DataFrame, windows: DataFrame, lengths: list[int]) -> DataF
                        "left")
            .filter((F.col("at") == 0) | F.col("__probe").isNotNull()))
     first = F.greatest(F.lit(1), F.col("at") - F.col("length") + _half(F.col("length")))
-    last = F.least(F.col("at"), F.col("n_words") - F.col("length") + 1)
+    last = F.least(F.col("at"), F.col("n") - F.col("length") + 1)
     around = (F.when(F.col("at") == 0, F.array(F.lit(0))).when(first <= last, F.sequence(first, last))
               .otherwise(F.array().cast("array<int>")))
     candidates = (met.withColumn("start", F.explode(around))
-                  .select("doc_id", "text_hash", "n_words", "start", "length",
+                  .select("doc_id", "text_hash", "n_words", "before", "start", "length",
                           F.when(F.col("start") > 0, F.translate(
                               _run(F.col("words"), F.col("start"), F.col("length")), _UPPER, _LOWER)).alias("found")))
     return (candidates.join(F.broadcast(windows.select("window", "items")), F.col("found") == F.col("window"), "left")
             .filter((F.col("start") == 0) | F.col("items").isNotNull())
             .select("doc_id", "text_hash", "n_words", "items",
-                    F.when(F.col("start") > 0, F.struct("start", (F.col("start") + F.col("length")).alias("end")))
+                    F.when(F.col("start") > 0, F.struct(
+                        (F.col("before") + F.col("start")).alias("start"),
+                        (F.col("before") + F.col("start") + F.col("length")).alias("end")))
                     .alias("span")))
 
 
@@ -127,7 +155,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     total = benchmark.select(F.sum(F.size(words(F.col("text")))).alias("words")).first()["words"] or 0
     passes = max(1, -(-total // BROADCAST_WORDS))
-    slices = [benchmark.filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == at) for at in range(passes)]
+    slices = [benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == at) for at in range(passes)]
     found = []
     for part in slices:
         windows = benchmark_windows(part)

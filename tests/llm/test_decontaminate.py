@@ -36,6 +36,9 @@ def rows():
 
     items = [(1, text(14)), (2, text(10)), (3, "b, B;  c1"), (12, "é K"), (5, ""), (6, None), (7, "..."), (8, text(30))]
     docs = [(i, text(draw.randint(0, 60))) for i in range(60)]
+    size = decontaminate.PIECE
+    docs += [(300 + i, f"?{text(size + i)}, {items[1][1]} {text(size)}") for i in range(-12, 3)]
+    docs += [(400, text(size)), (401, text(2 * size)), (402, "w" * 100_000 + " b b C1")]
     docs += [(100 + i, f"{text(7)} {item or ''} {text(5)}") for i, item in items] + [(200, None), (201, "?!"), (None, "b b c1")]
     return items, docs
 
