@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.operators import dns, geo, parse
 from hostlens.operators.materialize import materialize
-from hostlens.plans import clients, files, geo_releases, reports, traffic
+from hostlens.plans import clients, files, geo_releases, paths, reports, traffic
 from hostlens.sources import geo_database
 from hostlens.sources.tables import Tables
 
@@ -177,6 +177,11 @@ def response_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Clients over time and under other names.
 
+
+def visit_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paths.visit_paths(_t(spark, tables_dir).access_lines)
+
+
 def clients_in_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clients.clients_in_period(materialize(clients.hourly_clients(_t(spark, tables_dir).access_lines)))
 

@@ -19,6 +19,14 @@ SIZE_SHARES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 SIZE_ACCURACY = 1000
 
 
+def number_visits(slots: DataFrame) -> DataFrame:
+    """Add ``visit``, which counts the visits of a host key, to its slots with their ``first`` and ``last`` request times."""
+    in_order = Window.partitionBy("host_key").orderBy("slot")
+    pause = F.col("first") - F.lag("last").over(in_order)
+    return (slots.withColumn("starts", F.coalesce(pause > VISIT_GAP, F.lit(True)).cast("int"))
+            .withColumn("visit", F.sum("starts").over(in_order)).drop("starts"))
+
+
 def client_visits(access_lines: DataFrame, dns_records: DataFrame, geo_networks: DataFrame) -> DataFrame:
     """``host_key, started_at, ended_at, requests, country``: one row per visit of a client host.
 
@@ -38,11 +46,7 @@ def client_visits(access_lines: DataFrame, dns_records: DataFrame, geo_networks:
     per_slot = (slots.join(clients, "host").groupBy("host_key", "slot")
                 .agg(F.sum("cnt").alias("cnt"), F.min("first").alias("first"), F.max("last").alias("last"),
                      F.max("country").alias("country")))
-    in_order = Window.partitionBy("host_key").orderBy("slot")
-    pause = F.col("first") - F.lag("last").over(in_order)
-    return (per_slot.withColumn("starts", F.coalesce(pause > VISIT_GAP, F.lit(True)).cast("int"))
-            .withColumn("visit", F.sum("starts").over(in_order))
-            .groupBy("host_key", "visit")
+    return (number_visits(per_slot).groupBy("host_key", "visit")
             .agg(F.timestamp_seconds(F.min("first")).alias("started_at"), F.timestamp_seconds(F.max("last")).alias("ended_at"),
                  F.sum("cnt").cast("bigint").alias("requests"), F.max("country").alias("country"))
             .drop("visit"))
