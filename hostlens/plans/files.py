@@ -7,7 +7,7 @@ many deliveries, rows and distinct lines each file has and how late it came.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlens.functions import fields
@@ -15,6 +15,13 @@ from hostlens.operators import parse
 
 MICROS_PER_SECOND = 1_000_000
 
+#: A status that reports a fault of the server.
+SERVER_ERROR = r"^5[0-9]{2}\z"
+#: An hour is compared with those of so many days before it, if there are at least so many.
+BASELINE_DAYS, LEAST_HOURS = 28, 5
+#: How many times its usual deviation the errors of an hour must exceed the expected ones.
+BURST = 5.0
+
 
 def file_line_count(access_lines: DataFrame, log_files: DataFrame) -> DataFrame:
     """Per file: server, deliveries, rows, distinct lines and lines without a status.
@@ -127,3 +134,41 @@ def late_line_count(access_lines: DataFrame, log_files: DataFrame) -> DataFrame:
     return (per_time.join(_first_hours(log_files), "file", "left").groupBy("file", "log_hour")
             .agg(count(F.col("time").isNotNull()).alias("timed_lines"), count(F.col("time") < hour).alias("late_lines"))
             .withColumn("late_lines", F.when(F.col("log_hour").isNotNull(), F.col("late_lines"))))
+
+
+def _median(values: Column) -> Column:
+    """The median of an array, NULL if it is empty."""
+    ordered, size = F.sort_array(values), F.size(values)
+    middle = lambda at: F.get(ordered, F.floor(at / 2).cast("int"))
+    return (middle(size - 1) + middle(size)) / 2
+
+
+def error_bursts(access_lines: DataFrame, log_files: DataFrame, least: float = BURST) -> DataFrame:
+    """``server, log_hour, requests, errors, usual_share, score``: hours in which a server failed unusually often.
+
+    The usual share of errors is the median over the server's own hours of the last
+    ``BASELINE_DAYS`` days, so earlier bursts do not raise it.  An hour deviates by its
+    errors beyond that share, over the root of the expected number plus one, which makes
+    busy and quiet hours comparable.  Its score is this deviation over the median one
+    of the hours before it, or over 1 where that is less.
+
+    A line belongs to the hour of its file, as in ``status_hour_count``; lines without a
+    status, hours without lines and files that are not listed take no part.  Lines are
+    counted per file first, so the window holds one row for each server and hour, and
+    looks back on 672 of them at most.
+    """
+    is_error = F.col("status").rlike(SERVER_ERROR)
+    per_file = (parse.lines_with_status(parse.log_parse(access_lines)).groupBy("file")
+                .agg(F.count("*").alias("requests"), F.count_if(is_error).alias("errors")))
+    listed = log_files.groupBy("file").agg(F.max("server").alias("server"), F.min("log_hour").alias("log_hour"))
+    hours = (per_file.join(listed.filter("server IS NOT NULL AND log_hour IS NOT NULL"), "file").groupBy("server", "log_hour")
+             .agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors")))
+    before = Window.partitionBy("server").orderBy(F.unix_timestamp("log_hour")).rangeBetween(-BASELINE_DAYS * 86_400, -1)
+    deviation = lambda errors, requests: (errors - F.col("usual_share") * requests) / F.sqrt(F.col("usual_share") * requests + 1)
+    own = deviation(F.col("errors"), F.col("requests"))
+    return (hours.withColumn("past", F.collect_list(F.struct("errors", "requests")).over(before))
+            .filter(F.size("past") >= LEAST_HOURS)
+            .withColumn("usual_share", _median(F.transform("past", lambda hour: hour["errors"] / hour["requests"])))
+            .withColumn("usual", _median(F.transform("past", lambda hour: F.abs(deviation(hour["errors"], hour["requests"])))))
+            .withColumn("score", own / F.greatest("usual", F.lit(1.0))).filter(F.col("score") >= least)
+            .select("server", "log_hour", "requests", "errors", "usual_share", "score"))

@@ -264,3 +264,8 @@ def status_hour_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return files.late_line_count(t.access_lines, t.log_files)
+
+
+def error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return files.error_bursts(t.access_lines, t.log_files)
