@@ -136,11 +136,11 @@ def late_line_count(access_lines: DataFrame, log_files: DataFrame) -> DataFrame:
             .withColumn("late_lines", F.when(F.col("log_hour").isNotNull(), F.col("late_lines"))))
 
 
-def _median(values: Column) -> Column:
-    """The median of an array, NULL if it is empty."""
-    ordered, size = F.sort_array(values), F.size(values)
-    middle = lambda at: F.get(ordered, F.floor(at / 2).cast("int"))
-    return (middle(size - 1) + middle(size)) / 2
+def _median(values: Column, size: Column) -> Column:
+    """The median of an array of ``size`` numbers, one at least; ``values`` is written, and so computed, only once."""
+    n_middle = 2 - size % 2
+    middle = F.slice(F.sort_array(values), F.floor((size + 1) / 2).cast("int"), n_middle)
+    return F.aggregate(middle, F.lit(0.0), lambda total, value: total + value) / n_middle
 
 
 def error_bursts(access_lines: DataFrame, log_files: DataFrame, least: float = BURST) -> DataFrame:
@@ -155,7 +155,8 @@ def error_bursts(access_lines: DataFrame, log_files: DataFrame, least: float = B
     A line belongs to the hour of its file, as in ``status_hour_count``; lines without a
     status, hours without lines and files that are not listed take no part.  Lines are
     counted per file first, so the window holds one row for each server and hour, and
-    looks back on 672 of them at most.
+    looks back on 672 of them at most.  The window itself finds the usual share: as an
+    expression over ``past``, Spark would compute it again for each of these hours.
     """
     is_error = F.col("status").rlike(SERVER_ERROR)
     per_file = (parse.lines_with_status(parse.log_parse(access_lines)).groupBy("file")
@@ -166,9 +167,10 @@ def error_bursts(access_lines: DataFrame, log_files: DataFrame, least: float = B
     before = Window.partitionBy("server").orderBy(F.unix_timestamp("log_hour")).rangeBetween(-BASELINE_DAYS * 86_400, -1)
     deviation = lambda errors, requests: (errors - F.col("usual_share") * requests) / F.sqrt(F.col("usual_share") * requests + 1)
     own = deviation(F.col("errors"), F.col("requests"))
-    return (hours.withColumn("past", F.collect_list(F.struct("errors", "requests")).over(before))
+    deviations = F.transform("past", lambda hour: F.abs(deviation(hour["errors"], hour["requests"])))
+    return (hours.withColumns({"past": F.collect_list(F.struct("errors", "requests")).over(before),
+                               "usual_share": F.percentile(F.col("errors") / F.col("requests"), F.lit(0.5)).over(before)})
             .filter(F.size("past") >= LEAST_HOURS)
-            .withColumn("usual_share", _median(F.transform("past", lambda hour: hour["errors"] / hour["requests"])))
-            .withColumn("usual", _median(F.transform("past", lambda hour: F.abs(deviation(hour["errors"], hour["requests"])))))
+            .withColumn("usual", _median(deviations, F.size("past")))
             .withColumn("score", own / F.greatest("usual", F.lit(1.0))).filter(F.col("score") >= least)
             .select("server", "log_hour", "requests", "errors", "usual_share", "score"))

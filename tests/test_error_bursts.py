@@ -46,3 +46,13 @@ def test_only_bursts_are_reported(spark):
     tables = _tables(spark, [*quiet, ("a", 8, 100, 60), ("a", 9, 1000, 20), ("a", 10, 100, 40), ("b", 0, 9, 9)])
     assert sorted((r.log_hour.hour, r.errors) for r in files.error_bursts(*tables).collect()) == [(8, 60), (10, 40)]
     assert files.error_bursts(tables[0].limit(0), tables[1]).collect() == []
+
+
+def test_many_hours(spark):
+    """The usual share is found once for each hour, not again for each hour that it is compared with."""
+    hours = spark.range(60 * 24).selectExpr("concat('/a/', id) AS file", "timestamp_seconds(id * 3600) AS log_hour", "id")
+    lines = hours.selectExpr("file", "0L AS offset", "concat('h\t-\t1\tGET\t/\t', if(id % 10 = 0, '503', '200')) AS line")
+    bursts = files.error_bursts(lines, hours.selectExpr("file", "'a' AS server", "log_hour"), least=float("-inf"))
+    plan = bursts._jdf.queryExecution().optimizedPlan().toString()
+    assert max(line.count("sort_array") for line in plan.splitlines()) == 1
+    assert bursts.count() == 60 * 24 - files.LEAST_HOURS
