@@ -73,9 +73,11 @@ def parsed_lines(spark: SparkSession, path: str, input_format: str) -> DataFrame
             raise UsageError(f"{path} holds Parquet files; read them with --format parquet")
         parsed = parse.with_fields(scanned.select("file", F.monotonically_increasing_id().alias("offset"), "line"))
     else:
-        parsed = parse.with_fields(read_access_lines(spark, path)).dropDuplicates(parse.LINE_KEY)
+        parsed = parse.with_fields(read_access_lines(spark, path))
     unusable = F.col("n_fields") < MIN_FIELDS_WITH_STATUS
-    return materialize(parsed.select("file", "offset", "host", "status", "n_fields", F.when(unusable, F.col("line")).alias("line")))
+    parsed = parsed.select("file", "offset", "host", "status", "n_fields", F.when(unusable, F.col("line")).alias("line"))
+    # Repeated lines are dropped last, so the text of a usable line never crosses the shuffle.
+    return materialize(parsed if input_format == "text" else parsed.dropDuplicates(parse.LINE_KEY))
 
 
 def geo_table(spark: SparkSession, path: str) -> DataFrame:
