@@ -24,3 +24,9 @@ def test_usable_lines_are_shuffled_without_their_text(spark, scratch, monkeypatc
     assert "THEN line" in _below_shuffle(parsed)
     assert [(r.offset, r.line) for r in parsed.filter("line IS NOT NULL").collect()] == [(9, "h\t-")]
     assert parsed.count() == 12
+
+
+def test_one_pass_counts_the_statuses_of_each_server(spark):
+    counted = reports.status_count(_lines(spark), F.split("file", "/")[2].alias("server"))
+    assert {(r.server, r.key, r.cnt) for r in counted.collect()} == {
+        ("a", "200", 4), ("a", "201", 2), ("b", "200", 3), ("b", "201", 2)}
