@@ -28,7 +28,8 @@ QUARANTINE_COLUMNS = ["file", "offset", "line", "n_fields"]
 
 def clean_lines(access_lines: DataFrame, log_files: DataFrame) -> DataFrame:
     """One row per distinct line with its file's server and hour and its fields."""
-    lines = parse.with_fields(access_lines).dropDuplicates(parse.LINE_KEY)
+    # The whole line is kept, so its fields are cut out behind the shuffle.
+    lines = parse.with_fields(access_lines.dropDuplicates(parse.LINE_KEY))
     per_file = log_files.groupBy("file").agg(F.max("server").alias("server"), F.min("log_hour").alias("log_hour"))
     return (lines.join(per_file, "file", "left")
             .withColumn("malformed", F.col("n_fields") < fields.MIN_FIELDS_WITH_STATUS)
@@ -40,7 +41,7 @@ def _merge(spark: SparkSession, incoming: DataFrame, path: str) -> None:
     if fs.exists(spark, path):
         stored = spark.read.parquet(path).select(*parse.LINE_KEY)
         incoming = incoming.join(stored, parse.LINE_KEY, "left_anti")
-    incoming.write.mode("append").parquet(path)
+    incoming.write.mode("append").option("compression", "zstd").parquet(path)
 
 
 def ingest_access_lines(spark: SparkSession, access_lines: DataFrame, log_files: DataFrame,
@@ -48,9 +49,8 @@ def ingest_access_lines(spark: SparkSession, access_lines: DataFrame, log_files:
     """Merge the lines into ``table_dir``/lines and ``table_dir``/quarantine; return the line table."""
     lines_path = f"{table_dir.rstrip('/')}/lines"
     quarantine_path = f"{table_dir.rstrip('/')}/quarantine"
-    incoming = clean_lines(access_lines, log_files)
-    _merge(spark, incoming, lines_path)
-    _merge(spark, incoming.filter(F.col("malformed")).select(*QUARANTINE_COLUMNS), quarantine_path)
+    _merge(spark, clean_lines(access_lines, log_files), lines_path)
+    _merge(spark, parse.malformed_lines(access_lines).select(*QUARANTINE_COLUMNS), quarantine_path)
     return spark.read.parquet(lines_path).select(*LINE_COLUMNS)
 
 

@@ -26,6 +26,14 @@ def test_usable_lines_are_shuffled_without_their_text(spark, scratch, monkeypatc
     assert parsed.count() == 12
 
 
+def test_ingested_lines_are_shuffled_without_their_fields(spark, scratch):
+    files = spark.sql("SELECT '/logs/a/1' AS file, 'a' AS server, timestamp'2026-06-01' AS log_hour")
+    assert "substring_index" not in _below_shuffle(ingest.clean_lines(_lines(spark), files))
+    stored = ingest.ingest_access_lines(spark, _lines(spark), files, scratch)
+    assert stored.count() == stored.select("file", "offset").distinct().count() == 12
+    assert [(r.offset, r.line) for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == [(9, "h\t-")]
+
+
 def test_one_pass_counts_the_statuses_of_each_server(spark):
     counted = reports.status_count(_lines(spark), F.split("file", "/")[2].alias("server"))
     assert {(r.server, r.key, r.cnt) for r in counted.collect()} == {
