@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from hostlens.operators import parse
 from hostlens.plans import command, ingest, reports
+from hostlens.sources.tables import Tables
 
 
 def _below_shuffle(df):
@@ -38,3 +40,11 @@ def test_one_pass_counts_the_statuses_of_each_server(spark):
     counted = reports.status_count(_lines(spark), F.split("file", "/")[2].alias("server"))
     assert {(r.server, r.key, r.cnt) for r in counted.collect()} == {
         ("a", "200", 4), ("a", "201", 2), ("b", "200", 3), ("b", "201", 2)}
+
+
+def test_shuffles_of_a_log_start_with_many_partitions(spark, scratch):
+    """So a larger log gives more tasks; a session's own number of partitions would give larger ones."""
+    _lines(spark).write.parquet(f"{scratch}/access_lines.parquet")
+    parsed = parse.log_parse(Tables(spark, scratch).access_lines)
+    assert ", 400)" in _below_shuffle(parsed).splitlines()[0]
+    assert parsed.count() == 12
