@@ -88,24 +88,44 @@ def _runs(ranges: DataFrame, group: list[str], meets: F.Column) -> DataFrame:
             .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.first("known").alias("known")).drop("run"))
 
 
+def _probes(places: DataFrame, held: DataFrame) -> DataFrame:
+    """Each row of ``family, hex`` once for every length of a block that may hold it, with the ``network`` it would lie in."""
+    # At most 33 + 129 rows.
+    lengths = F.broadcast(geo.prefix_lengths(held))
+    return places.join(lengths, "family").withColumn("network", ip.network_hex(F.col("hex"), F.col("prefix_len")))
+
+
+def by_smallest_block(addresses: DataFrame, held: DataFrame) -> DataFrame:
+    """``family, hex, length, cnt, hosts``: the addresses that a block of any release holds, added up by the smallest such block.
+
+    Blocks lie within one another or apart, so all addresses with one smallest block
+    have the same country as each other in every release.
+    """
+    networks = held.select("family", "prefix_len", F.col("hex").alias("network")).distinct()
+    smallest = (_probes(addresses, held).join(networks, ["family", "prefix_len", "network"])
+                .groupBy("family", "hex", "cnt", "hosts").agg(F.max("prefix_len").alias("length")))
+    return (smallest.groupBy("family", ip.network_hex(F.col("hex"), F.col("length")).alias("hex"), "length")
+            .agg(F.sum("cnt").alias("cnt"), F.sum("hosts").alias("hosts")))
+
+
 def geo_release_impact(access_lines: DataFrame, dns_records: DataFrame, databases: DataFrame) -> DataFrame:
     """``old_file, new_file, old_country, new_country, cnt, hosts``: requests by their country before and after each release.
 
     Every request whose host resolves counts once for each pair of releases.  Each
-    distinct address is looked up once in all releases together.  Addresses that
-    neither release holds are what remains of the total.
+    distinct address is looked up once in all releases together, and only blocks are
+    compared for each pair, so many releases do not multiply the addresses.  Addresses
+    that neither release holds are what remains of the total.
     """
     addresses = materialize(reports.resolved_hosts(access_lines, dns_records).filter("hex IS NOT NULL").groupBy("family", "hex")
                             .agg(F.sum("cnt").alias("cnt"), F.count_distinct("host_key").alias("hosts")))
     blocks, files = address_space(databases)
     held = blocks.filter("held")
     pairs = materialize(release_pairs(files))
-    # At most 33 + 129 rows.
-    lengths = F.broadcast(geo.prefix_lengths(held))
-    probes = addresses.join(lengths, "family").withColumn("network", ip.network_hex(F.col("hex"), F.col("prefix_len")))
-    located = probes.join(held.select("file", "family", "prefix_len", F.col("hex").alias("network"), "country"),
-                          ["family", "prefix_len", "network"]).select("file", "family", "hex", "country", "cnt", "hosts")
-    both = (_sides(pairs, located).groupBy("old_file", "new_file", "family", "hex")
+    places = materialize(by_smallest_block(addresses, held))
+    located = (_probes(places, held).filter("prefix_len <= length")
+               .join(held.select("file", "family", "prefix_len", F.col("hex").alias("network"), "country"), ["family", "prefix_len", "network"])
+               .select("file", "family", "hex", "length", "country", "cnt", "hosts"))
+    both = (_sides(pairs, located).groupBy("old_file", "new_file", "family", "hex", "length")
             .agg(_known(True)["country"].alias("old_country"), _known(False)["country"].alias("new_country"),
                  F.first("cnt").alias("cnt"), F.first("hosts").alias("hosts")))
     found = materialize(both.groupBy("old_file", "new_file", "old_country", "new_country")

@@ -113,6 +113,15 @@ def test_impact_counts_every_resolved_request(tables, walks):
     assert len(got) == len(expected) and {(r.old_file, r.new_file) for r in got} == {(old, new)}
 
 
+def test_addresses_of_one_smallest_block_are_compared_as_one(spark):
+    held = spark.createDataFrame([("old", 4, 8, "0a000000"), ("new", 4, 8, "0a000000"), ("new", 4, 24, "0a000100")],
+                                 "file string, family int, prefix_len int, hex string")
+    addresses = spark.createDataFrame([(4, "0a000101", 5, 1), (4, "0a000102", 7, 2), (4, "0a010000", 1, 1), (4, "0b000000", 9, 1)],
+                                      "family int, hex string, cnt long, hosts long")
+    got = geo_releases.by_smallest_block(addresses, held).collect()
+    assert {(r.hex, r.length, r.cnt, r.hosts) for r in got} == {("0a000100", 24, 12, 3), ("0a000000", 8, 1, 1)} and len(got) == 2
+
+
 def test_damaged_downloads_are_reported(spark, data_dir):
     """Files damaged for the test, beside a whole one."""
     whole = next(r.content for r in Tables(spark, f"{data_dir}/sf0.001").geo_databases.collect() if geo_database.MARKER in r.content)
