@@ -14,8 +14,8 @@ State lives in one folder with one version, ``v=N``, for each batch:
 A run takes the files that no version holds, whatever their day, so files that
 arrive between two runs are never missed and none is counted twice.
 
-DNS resolution and the geo blocks are prepared once per run and reused by
-every day.
+Hosts are looked up once per run, however many days they sent requests on; a day
+then adds a few rows for each country to the report.
 """
 
 from __future__ import annotations
@@ -25,9 +25,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.operators import counts, dns, geo, hosts, parse
+from hostlens.operators import counts, hosts, parse
 from hostlens.operators.materialize import materialize
-from hostlens.plans import reports
 from hostlens.session import scratch_dir
 from hostlens.sources import fs
 from hostlens.sources.tables import Tables
@@ -64,14 +63,15 @@ def ip_hostname_count_incremental(spark: SparkSession, access_lines: DataFrame,
         arrived = arrived.join(entered, "file", "left_anti")
     arrived = materialize(arrived)
     staged = materialize(new_host_counts(access_lines, arrived))
-    primary = dns.primary_addresses(dns_records)
-    blocks = geo.geo_blocks(geo_networks)
+    known = hosts.host_dimension(staged.select("host").distinct(), dns_records, geo_networks)
+    report_key = F.explode(hosts.report_keys_ip_hostname(F.col("outcome"), F.col("country"))).alias("key")
+    daily = materialize(staged.join(known, "host").select("day", report_key, "cnt")
+                        .groupBy("day", "key").agg(F.sum("cnt").cast("bigint").alias("cnt")))
 
     latest = versions[-1] if versions else None
     # One entry for each calendar day.
     for day in sorted(row.day for row in arrived.select("day").distinct().collect()):
-        day_hosts = staged.filter(F.col("day") == F.lit(day)).select("host", "cnt")
-        merged = reports.combined_report(hosts.classify(materialize(hosts.resolve(day_hosts, primary)), blocks))
+        merged = daily.filter(F.col("day") == F.lit(day)).select("key", "cnt")
         if latest is not None:
             merged = counts.report_merge([spark.read.parquet(f"{state_dir}/v={latest}/report"), merged])
         latest = 0 if latest is None else latest + 1

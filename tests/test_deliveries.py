@@ -124,3 +124,11 @@ def test_all_reports_read_compressed_logs(spark, tables, scratch):
         assert _report(read_report(spark, f"{scratch}/out/{name}")) == report
         assert spark.read.parquet(f"{scratch}/out/{name}-quarantine").count() == (name == "status-count")
     assert command.main(arguments, spark) == 1
+
+
+def test_hosts_are_looked_up_once_for_all_days(spark, tables, scratch, monkeypatch):
+    lines, log_files, dns, geo = tables
+    looked_up, resolve = [], incremental.hosts.resolve
+    monkeypatch.setattr(incremental.hosts, "resolve", lambda *args: looked_up.append(1) or resolve(*args))
+    incremental.ip_hostname_count_incremental(spark, lines, log_files, dns, geo, scratch)
+    assert os.path.exists(f"{scratch}/v=1/report/_SUCCESS") and len(looked_up) == 1
