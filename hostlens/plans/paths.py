@@ -23,24 +23,30 @@ from hostlens.plans import traffic
 LEAST_VISITS = 10
 
 
-def visit_steps(access_lines: DataFrame) -> DataFrame:
+def visit_steps(access_lines: DataFrame, least_pages: int = 1) -> DataFrame:
     """``visit, at, page``: the pages of each visit, numbered in order of request time, file and offset.
 
-    Pages are numbered within slots of time first; only the slots of a host are then
-    put in order in one place, not its requests.
+    Visits of fewer pages are left out.  Pages are numbered within slots of time first;
+    only the slots of a host are then put in order in one place, not its requests.
     """
     page = F.substring_index(fields.field(F.col("line"), fields.PATH_FIELD, F.col("n_fields")), "?", 1)
-    timed = (parse.with_fields(access_lines).withColumn("time", parse.request_time(F.col("line"), F.col("offset")))
-             .filter("time IS NOT NULL").select("file", "offset", "host", "time", page.alias("page"))
-             .dropDuplicates(parse.LINE_KEY))
-    in_slot = (Window.partitionBy("host_key", "slot").orderBy("time", "file", "offset")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = materialize(hosts.with_host_key(timed).withColumn("slot", F.floor(F.col("time") / traffic.VISIT_GAP))
-                         .select("host_key", "slot", "time", "page", F.count("page").over(in_slot).alias("place")))
+    timed = (hosts.with_line_host_key(parse.with_fields(access_lines))
+             .withColumn("time", parse.request_time(F.col("line"), F.col("offset"))).filter("time IS NOT NULL")
+             .select("host_key", F.floor(F.col("time") / traffic.VISIT_GAP).alias("slot"), "time", page.alias("page"), *parse.LINE_KEY))
+    in_order = Window.partitionBy("host_key", "slot").orderBy("time", "file", "offset")
+    # Copies of a line have its host and time, so they follow one another here and need no shuffle of their own.
+    is_copy = F.struct(*parse.LINE_KEY).eqNullSafe(F.lag(F.struct(*parse.LINE_KEY)).over(in_order))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = materialize(timed.withColumn("is_copy", is_copy)
+                         .withColumn("place", F.count(F.when(~F.col("is_copy"), F.col("page"))).over(so_far))
+                         .filter("NOT is_copy").select("host_key", "slot", "time", "page", "place"))
     slots = traffic.number_visits(placed.groupBy("host_key", "slot").agg(
         F.min("time").alias("first"), F.max("time").alias("last"), F.max("place").alias("pages")))
     before = F.sum("pages").over(Window.partitionBy("host_key").orderBy("slot")) - F.col("pages")
-    return (placed.filter("page IS NOT NULL").join(slots.withColumn("before", before), ["host_key", "slot"])
+    of_visit = F.sum("pages").over(Window.partitionBy("host_key", "visit"))
+    slots = (slots.withColumn("before", before).withColumn("of_visit", of_visit).filter(F.col("of_visit") >= least_pages)
+             .select("host_key", "slot", "visit", "before"))
+    return (placed.filter("page IS NOT NULL").join(slots, ["host_key", "slot"])
             .select(F.struct("host_key", "visit").alias("visit"), (F.col("before") + F.col("place")).alias("at"), "page"))
 
 
@@ -78,4 +84,4 @@ def shared_paths(steps: DataFrame, least_visits: int = LEAST_VISITS) -> DataFram
 
 def visit_paths(access_lines: DataFrame) -> DataFrame:
     """``path, visits``: sequences of pages that at least ``LEAST_VISITS`` visits share."""
-    return shared_paths(materialize(visit_steps(access_lines)))
+    return shared_paths(materialize(visit_steps(access_lines, least_pages=2)))

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from hostlens.operators import hosts
 from hostlens.plans import jobs, paths, traffic
 from hostlens.sources.tables import Tables
 
@@ -55,6 +56,25 @@ def test_steps_follow_time_then_file_then_offset(spark):
     assert dict(visits) == {("one.example", 1): ["/early", "/late", "/early", "/kept", "/next"], ("10.0.0.1", 1): [""]}
 
 
+def test_lines_and_hosts_have_the_same_keys(spark):
+    texts = ["", "One.Example.", "one.example", "a..", "é.Example", "10.4.2.1", "010.004.002.001", "10.4.2.256", "10.1", "7", "10.4.2.1.", "1.2.3.4\n",
+             "2001:db8:1:2:3:4:5:6", "2001:DB8:1:2:3:4:5:6", "2001:db8:0:0:3:4:5:6", "2001:db8:0:2:0:4:5:0", "2001:db8:a0:0:3:4:5:6", "0:0:0:0:0:ffff:a04:201",
+             "2001:db8::1", "[::1]", "::ffff:10.4.2.1", "1:2:3:4:5:6:0:0", "0:1:2:3:4:5:6:7", "01:2:3:4:5:6:7:8", "a:b", "0.0.0.0", None]
+    lines = spark.createDataFrame([(text,) for text in texts], "host string")
+    keys = lambda df: {r.host: r.host_key for r in df.collect()}
+    assert keys(hosts.with_line_host_key(lines)) == keys(hosts.with_host_key(lines))
+
+
+def test_one_shuffle_orders_lines_and_drops_copies(spark, monkeypatch):
+    """A visit of one page holds no path, so it can be left out."""
+    written = []
+    monkeypatch.setattr(paths, "materialize", lambda df: written.append(df) or df)
+    lines = [("/a", at, f"{host}\t-\t{at}\tGET\t/{at}\t200") for at, host in enumerate(["one.example", "two.example", "one.example"])]
+    steps = paths.visit_steps(spark.createDataFrame([*lines, lines[0]], LINES), least_pages=2)
+    assert written[0]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.visit.host_key, r["at"], r.page) for r in steps.collect()) == [("one.example", 1, "/0"), ("one.example", 2, "/2")]
+
+
 def test_no_shared_path(spark):
     assert paths.visit_paths(spark.createDataFrame([], LINES)).collect() == []
 
