geo_release_impact: walk database trees with fewer rows in each round

Symptom: The query read its own intermediate tables many times over while it walked the trees of the geo databases.
Evidence: Every one of up to seven rounds read, joined and wrote all tree nodes again, also those that had reached the root or that no other node needed. For 3.0 million log lines and six databases the query read 33.2 million rows.
Fix: A round takes only the nodes that others have reached, and these soon are few. On the way back each node takes over the whole way of its ancestor in one join, whose result is no longer written and read again. Blocks and damaged files come out as before.
Effect: at 1 GB of input CPU 1720 -> 1565 s, shuffle 5.67 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.69 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 10349 -> 9658 s, shuffle 48.90 -> 45.78 GB, spill 17.81 -> 11.29 GB, read 23.21 -> 15.59 GB, longest task 52 -> 35 s, peak JVM execution memory of a task 1762 -> 1661 MB; with hot keys, at 1 GB of input CPU 1685 -> 1643 s, shuffle 5.67 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.68 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -7,8 +7,10 @@ leads to another node, to a data record or nowhere.
 Spark walks the tree with its nodes as rows.  Each node starts with the bit that
 leads to it from its parent.  Every round then joins a node to the ancestor it has
 reached and takes over that one's way, so the known part of each way doubles and
-seven joins reach the root from any depth, whatever the number of nodes.  Only the
-metadata and the data records, a few for each country, are decoded in Python.
+seven rounds reach the root from any depth, whatever the number of nodes.  A round
+takes only nodes that others have reached, and these soon are few; on the way back
+each node takes over the whole way of its ancestor.  Only the metadata and the data
+records, a few for each country, are decoded in Python.
 
 IPv4 blocks lie below 96 zero bits.  The same part of the tree can be reached
 through other prefixes, such as ``2002::/16``; those are blocks too, except in
@@ -171,17 +173,32 @@ def _edges(opened: DataFrame) -> DataFrame:
 
 def _ways(edges: DataFrame) -> DataFrame:
     """``file, node, way``: the bits from the root to every node, once for each way that leads there."""
-    ways = materialize(edges.filter("target >= 0").select("file", F.col("target").alias("node"), F.col("parent").alias("up"),
-                                                          F.col("bit").alias("way")))
-    known = 1
-    while known < ADDRESS_BITS and not ways.filter("up > 0").isEmpty():
-        above = ways.select("file", F.col("node").alias("up"), F.col("up").alias("further"), F.col("way").alias("before"))
-        ways = materialize(ways.filter("up > 0").join(above, ["file", "up"])
-                           .select("file", "node", F.col("further").alias("up"), F.concat("before", "way").alias("way"))
-                           .filter(F.length("way") < ADDRESS_BITS).union(ways.filter("up = 0")))
-        known *= 2
+    steps = materialize(edges.filter("target >= 0").select("file", F.col("target").alias("node"), F.col("parent").alias("up"),
+                                                           F.col("bit").alias("way")))
     root = edges.filter("parent = 0").select("file", F.lit(0).cast("bigint").alias("node"), F.lit("").alias("way")).distinct()
-    return ways.filter("up = 0").select("file", "node", "way").union(root)
+    return _from_root(steps).select("file", "node", "way").union(root)
+
+
+def _from_root(steps: DataFrame) -> DataFrame:
+    """Steps ``file, node, up, way``, each the bits that lead to a node from one ``up`` above it, made to start at the root.
+
+    Only nodes that a step starts at need a longer step of their own; the others
+    are led to the root by one join at the end.
+    """
+    below_root = steps.filter("up > 0")
+    if below_root.isEmpty():
+        return steps
+    starts = below_root.select("file", F.col("up").alias("node")).distinct()
+    longer = materialize(_lengthened(steps.join(starts, ["file", "node"], "left_semi"), steps))
+    return _lengthened(steps, _from_root(longer))
+
+
+def _lengthened(steps: DataFrame, above: DataFrame) -> DataFrame:
+    """Steps joined to those in ``above`` that lead to where they start; steps from the root stay as they are."""
+    above = above.select("file", F.col("node").alias("up"), F.col("up").alias("further"), F.col("way").alias("before"))
+    return (steps.filter("up > 0").join(above, ["file", "up"])
+            .select("file", "node", F.col("further").alias("up"), F.concat("before", "way").alias("way"))
+            .filter(F.length("way") < ADDRESS_BITS).union(steps.filter("up = 0")))
 
 
 def _hex(bits: F.Column, width: int) -> F.Column:

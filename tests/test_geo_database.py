@@ -122,6 +122,30 @@ def test_addresses_of_one_smallest_block_are_compared_as_one(spark):
     assert {(r.hex, r.length, r.cnt, r.hosts) for r in got} == {("0a000100", 24, 12, 3), ("0a000000", 8, 1, 1)} and len(got) == 2
 
 
+def test_only_nodes_that_others_have_reached_are_led_further(spark, monkeypatch):
+    """Trees made up for the test: one with a shared part, and a damaged one whose records lead back up."""
+    trees = {"whole": {0: (1, 2), 1: (3, -1), 2: (3, 3), 3: (4, -1), 4: (-1, 5), 5: (-1, -1), 8: (9, -1), 9: (-1, -1)},
+             "damaged": {0: (1, -1), 1: (2, -1), 2: (0, 3), 3: (2, -1)}}
+
+    def ways(tree, node, way):
+        """Every way from a node down, not beyond the root if a record leads back to it."""
+        for bit, target in enumerate(tree.get(node, ()) if len(way) < 127 and (node or not way) else ()):
+            if target >= 0:
+                yield target, f"{way}{bit}"
+                yield from ways(tree, target, f"{way}{bit}")
+
+    written = []
+    write = geo_database.materialize
+    monkeypatch.setattr(geo_database, "materialize", lambda df: written.append(write(df)) or written[-1])
+    rows = [(file, node, str(bit), target) for file, tree in trees.items() for node, targets in tree.items() for bit, target in enumerate(targets)]
+    edges = spark.createDataFrame(rows, "file string, parent bigint, bit string, target bigint")
+    got = [tuple(r) for r in geo_database._ways(edges.filter("file = 'whole'")).collect()]
+    assert sorted(got) == sorted(("whole", *way) for way in [(0, ""), *ways(trees["whole"], 0, "")])
+    assert [{r.node for r in table.collect()} for table in written] == [{1, 2, 3, 4, 5, 9}, {1, 2, 3, 4}, {1, 2}]
+    got = [tuple(r) for r in geo_database._ways(edges).collect() if r.file == "damaged"]
+    assert sorted(got) == sorted(("damaged", *way) for way in [(0, ""), *ways(trees["damaged"], 0, "")])
+
+
 def test_damaged_downloads_are_reported(spark, data_dir):
     """Files damaged for the test, beside a whole one."""
     whole = next(r.content for r in Tables(spark, f"{data_dir}/sf0.001").geo_databases.collect() if geo_database.MARKER in r.content)
